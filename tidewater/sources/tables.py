@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewater.session import list_names, scratch, shared_dir
+from tidewater.session import list_names, path_exists, scratch, shared_dir
 
 RUN_MODES = {"full": "overwrite", "incremental": "append"}
 
@@ -151,7 +151,7 @@ def replace_partitions(
     touched = {str(v) for v in touched}
     with scratch(spark, "partitions") as tmp:
         rows.write.partitionBy(partition_col).parquet(tmp)
-        staged = spark.read.parquet(tmp)
+        staged = spark.read.schema(rows.schema).parquet(tmp).select(*rows.columns)
         filled = {
             name.split("=", 1)[1] for name in list_names(spark, tmp) if name.startswith(f"{partition_col}=")
         }
@@ -165,6 +165,11 @@ def replace_partitions(
                 .partitionBy(partition_col)
                 .parquet(path)
             )
+        existing = {
+            name.split("=", 1)[1] for name in list_names(spark, path) if name.startswith(f"{partition_col}=")
+        }
         empty = staged.drop(partition_col).limit(0)
-        for value in sorted(touched - filled):
+        for value in sorted((touched - filled) & existing):
             empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
+        if not path_exists(spark, path):
+            staged.limit(0).write.partitionBy(partition_col).parquet(path)
