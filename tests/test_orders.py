@@ -8,7 +8,7 @@ CASES = [
     (orders.run_curate_orders, orders_sql.CURATED_ORDERS_SQL),
     (orders.run_sales_per_customer, orders_sql.SALES_PER_CUSTOMER_REF_SQL),
     (orders.run_sales_per_country, orders_sql.SALES_PER_COUNTRY_REF_SQL),
-    (orders.run_orders_lake_job, orders_sql.RECONCILE_TOTALS_REF_SQL),
+    (orders.run_orders_lake, orders_sql.RECONCILE_TOTALS_REF_SQL),
     (orders.run_reconcile_totals, orders_sql.RECONCILE_TOTALS_REF_SQL),
     (orders.run_top_countries_by_sales, orders_sql.TOP_COUNTRIES_BY_SALES_REF_SQL),
     (orders.run_top_customers_by_sales, orders_sql.TOP_CUSTOMERS_BY_SALES_REF_SQL),

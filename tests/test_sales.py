@@ -19,7 +19,7 @@ CASES = [
     (sales.run_publish_sales_day_eur, sales_sql.PUBLISH_SALES_DAY_EUR_REF_SQL),
     (sales.run_upsert_fact_sales, sales_sql.UPSERT_FACT_SALES_REF_SQL),
     (sales.run_export_sales_by_day, sales_sql.EXPORT_SALES_BY_DAY_REF_SQL),
-    (sales.run_run_sales_day, sales_sql.RUN_SALES_DAY_REF_SQL),
+    (sales.run_sales_day, sales_sql.RUN_SALES_DAY_REF_SQL),
     (sales.run_sales_backfill, sales_sql.SALES_BACKFILL_REF_SQL),
 ]
 

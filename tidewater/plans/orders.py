@@ -159,7 +159,7 @@ def customer_key_violations(customers: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ job
 
 
-def run_orders_lake(spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str) -> DataFrame:
+def orders_lake_job(spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str) -> DataFrame:
     """The whole orders job; returns the reconciliation row.
 
     Writes curated Parquet tables under ``root``, names them with declared
@@ -195,7 +195,7 @@ def _curated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 def _lake(spark: SparkSession, tables_dir: str) -> str:
     root = new_work_dir(spark, "orders")
-    run_orders_lake(spark, *_raw(spark, tables_dir), root)
+    orders_lake_job(spark, *_raw(spark, tables_dir), root)
     return root
 
 
@@ -223,10 +223,10 @@ def run_sales_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(SALES_PER_COUNTRY_VIEW)
 
 
-def run_orders_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_orders_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole orders job over a fresh lake; the reconciliation row."""
     customers, orders = _raw(spark, tables_dir)
-    return run_orders_lake(spark, customers, orders, new_work_dir(spark, "orders"))
+    return orders_lake_job(spark, customers, orders, new_work_dir(spark, "orders"))
 
 
 def run_reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -316,7 +316,7 @@ def gold_models(spark: SparkSession, silver_base_path: str, gold_base_path: str)
     )
 
 
-def run_medallion(
+def medallion_job(
     spark: SparkSession,
     raw_base_path: str,
     root: str,

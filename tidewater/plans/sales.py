@@ -170,17 +170,23 @@ def _arrival_order() -> Column:
     return F.struct("arrived_at", "line_no", "file_path")
 
 
-def latest_versions(valid: DataFrame, per_day: bool) -> DataFrame:
-    """One row per sale id (per folder day when ``per_day``): the winning line."""
+def latest_versions(valid: DataFrame, per_day: bool, with_source: bool = False) -> DataFrame:
+    """One row per sale id (per folder day when ``per_day``): the winning line.
+
+    With ``with_source`` the winning line's file is kept as ``source_file``.
+    """
     keys = ["proc_date", "sale_id"] if per_day else ["sale_id"]
-    payload = F.struct(*[c for c in STAGING_COLUMNS if c != "sale_id"], "proc_date")
+    payload = F.struct(*[c for c in STAGING_COLUMNS if c != "sale_id"], F.col("file_path").alias("source_file"))
     win = valid.groupBy(*keys).agg(F.max_by(payload, _arrival_order()).alias("w"))
-    return win.select("sale_id", *[F.col(f"w.{c}").alias(c) for c in STAGING_COLUMNS if c != "sale_id"])
+    extra = [F.col("w.source_file").alias("source_file")] if with_source else []
+    return win.select("sale_id", *[F.col(f"w.{c}").alias(c) for c in STAGING_COLUMNS if c != "sale_id"], *extra)
 
 
-def staged_rows(files: DataFrame, lines: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+def staged_rows(
+    files: DataFrame, lines: DataFrame, days: Sequence[dt.date], with_source: bool = False
+) -> DataFrame:
     """Staging rows of the given days, each day from its own folder's lines."""
-    return latest_versions(valid_lines(parse_lines(files, lines, days)), per_day=True)
+    return latest_versions(valid_lines(parse_lines(files, lines, days)), per_day=True, with_source=with_source)
 
 
 def staging_errors(files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
@@ -411,7 +417,7 @@ class StepLog:
         return result
 
 
-def run_sales_day(
+def sales_day_job(
     spark: SparkSession,
     root: str,
     files: DataFrame,
@@ -463,7 +469,7 @@ def upsert_all_days(
     return publish(spark, lake, source, rates_base)
 
 
-def run_backfill(
+def backfill_job(
     spark: SparkSession,
     root: str,
     files: DataFrame,
@@ -512,6 +518,7 @@ def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _seeded_lake(spark: SparkSession, tables_dir: str, with_rates: bool = True) -> SalesLake:
+    use_utc(spark)
     lake = SalesLake(new_work_dir(spark, "sales"))
     init_fact(spark, lake, _prior(spark, tables_dir))
     if with_rates:
@@ -601,25 +608,25 @@ def run_export_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_export(spark, lake)
 
 
-def run_run_sales_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_sales_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _landing(spark, tables_dir)
     payloads = read_source_table(spark, tables_dir, "fx_payloads")
     root = new_work_dir(spark, "sales")
-    return run_sales_day(spark, root, files, lines, payloads, DEMO_DAY, "USD", history=_prior(spark, tables_dir))
+    return sales_day_job(spark, root, files, lines, payloads, DEMO_DAY, "USD", history=_prior(spark, tables_dir))
 
 
 def run_sales_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _landing(spark, tables_dir)
     payloads = read_source_table(spark, tables_dir, "fx_payloads")
     root = new_work_dir(spark, "sales")
-    return run_backfill(spark, root, files, lines, payloads, FIRST_DAY, LAST_DAY, history=_prior(spark, tables_dir))
+    return backfill_job(spark, root, files, lines, payloads, FIRST_DAY, LAST_DAY, history=_prior(spark, tables_dir))
 
 
 def run_etl_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _landing(spark, tables_dir)
     payloads = read_source_table(spark, tables_dir, "fx_payloads")
     root = new_work_dir(spark, "sales")
-    run_sales_day(spark, root, files, lines, payloads, DEMO_DAY, "USD", history=_prior(spark, tables_dir))
+    sales_day_job(spark, root, files, lines, payloads, DEMO_DAY, "USD", history=_prior(spark, tables_dir))
     return spark.read.schema(AUDIT_DDL).parquet(SalesLake(root).audit)
 
 

@@ -126,7 +126,8 @@ def ensure_table(
     created = not list_names(spark, path)
     if created:
         spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    register_table(spark, name, path, partition_by=partition_by)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    register_table(spark, name, path, columns_ddl=ddl, partition_by=partition_by)
     return created
 
 
