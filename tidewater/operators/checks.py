@@ -15,32 +15,32 @@ class ConstraintViolation(ValueError):
 def constraint_violations(df: DataFrame, key: Sequence[str], not_null: Sequence[str] = ()) -> DataFrame:
     """One row per broken rule: ``rule, detail, n_rows``.
 
-    Duplicate keys are found with one aggregation on the key; NULL counts
-    with ``count_if`` in a single global aggregation.
+    One aggregation on the key (combined map-side) yields both the duplicate
+    keys and per-key NULL counts; a second, tiny aggregation sums them.
     """
-    dup = (
-        df.groupBy(*key)
-        .count()
-        .where("count > 1")
-        .select(
-            F.lit("duplicate_key").alias("rule"),
-            F.to_json(F.struct(*key)).alias("detail"),
-            F.col("count").alias("n_rows"),
-        )
-    )
     cols = list(dict.fromkeys([*key, *not_null]))
-    if not cols:
-        return dup
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    nulls = counts.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("detail"), F.col(c).alias("n_rows")) for c in cols])).alias("x")
-    ).select(F.lit("null_value").alias("rule"), "x.detail", "x.n_rows").where("n_rows > 0")
-    return dup.unionByName(nulls)
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols],
+    )
+    summary = per_key.agg(
+        F.count_if(F.col("_n") > 1).alias("_dup_keys"),
+        F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("_dup_rows"),
+        *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in cols],
+    )
+    checks = [F.struct(F.lit("duplicate_key").alias("rule"), F.lit(",".join(key)).alias("detail"),
+                       F.coalesce(F.col("_dup_rows"), F.lit(0)).alias("n_rows"))]
+    checks += [
+        F.struct(F.lit("null_value").alias("rule"), F.lit(c).alias("detail"),
+                 F.coalesce(F.col(f"_null_{c}"), F.lit(0)).alias("n_rows"))
+        for c in cols
+    ]
+    return summary.select(F.explode(F.array(*checks)).alias("x")).select("x.*").where("n_rows > 0")
 
 
 def assert_constraints(df: DataFrame, key: Sequence[str], not_null: Sequence[str] = (), table: str = "table") -> None:
     """Raise ConstraintViolation, naming a few offenders, if any rule is broken."""
-    found = constraint_violations(df, key, not_null).limit(5).collect()
+    found = constraint_violations(df, key, not_null).collect()
     if found:
         details = "; ".join(f"{r.rule} {r.detail} x{r.n_rows}" for r in found)
         raise ConstraintViolation(f"{table}: {details}")

@@ -35,7 +35,7 @@ from tidewater.functions import currency_code, to_iso_date, usd_amount
 from tidewater.functions.money import AMOUNT_TYPE, RATE_TYPE
 from tidewater.operators import assert_constraints
 from tidewater.session import list_names, new_work_dir, use_utc
-from tidewater.sources import read_source_table, register_table, replace_partitions
+from tidewater.sources import read_source_table, register_table, replace_rows
 
 RATE_COLUMNS = ("rate_date", "src_currency", "dst_currency", "rate")
 RATE_KEY = ("rate_date", "src_currency", "dst_currency")
@@ -158,40 +158,45 @@ def load_rates(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame
     """Load payloads into the rate table under ``root``; returns the table.
 
     Payloads are validated before any slice is touched; rejected ones go to
-    the quarantine table. Only the dates of touched slices are rewritten,
-    and within them only the touched slices change. The key and NOT NULL
-    columns are checked before writing, so a failed load leaves the old
-    rates intact.
+    the quarantine table. Only touched slices change: the new table is the
+    old one without them plus their new rows, checked for key and NOT NULL
+    before it replaces the old one, so a failed load leaves the old rates
+    intact. The table is small and bounded (days x bases x currencies), so it
+    is stored unpartitioned and rewritten whole rather than as many tiny
+    per-day files.
     """
     use_utc(spark)
     rates_path, rejected_path = f"{root}/dw/dim_currency_rate", f"{root}/dw/rejected_rate_payloads"
     validated = validate_rate_payloads(payloads)
+
     rejected = rejected_rate_payloads(validated)
-    proc_dates = [r[0] for r in payloads.select("proc_date").distinct().collect()]
-    replace_partitions(spark, rejected, rejected_path, "proc_date", proc_dates)
-    register_table(spark, REJECTED_TABLE, rejected_path, columns_ddl=REJECTED_DDL, partition_by=["proc_date"])
+    seen = payloads.select("fetched_at", "payload")
+    earlier = read_rejected(spark, rejected_path).join(seen, ["fetched_at", "payload"], "left_anti")
+    replace_rows(spark, earlier.unionByName(rejected), rejected_path)
+    register_table(spark, REJECTED_TABLE, rejected_path, columns_ddl=REJECTED_DDL)
 
     new_rows, touched = slice_rates(validated)
-    touched_dates = [r[0] for r in touched.select("rate_date").distinct().collect()]
-    if list_names(spark, rates_path):
-        existing = read_rates(spark, rates_path).where(F.col("rate_date").isin(touched_dates))
-        kept = existing.join(touched, ["rate_date", "src_currency"], "left_anti")
-    else:
-        kept = spark.createDataFrame([], RATES_DDL)
+    kept = read_rates(spark, rates_path).join(touched, ["rate_date", "src_currency"], "left_anti")
     result = kept.unionByName(new_rows.select(*RATE_COLUMNS))
     assert_constraints(result, RATE_KEY, RATE_COLUMNS, table=RATES_TABLE)
-    replace_partitions(spark, result, rates_path, "rate_date", touched_dates)
-    register_table(spark, RATES_TABLE, rates_path, columns_ddl=RATES_DDL, partition_by=["rate_date"])
+    replace_rows(spark, result, rates_path)
+    register_table(spark, RATES_TABLE, rates_path, columns_ddl=RATES_DDL)
     return read_rates(spark, rates_path)
 
 
 def read_rates(spark: SparkSession, path: str) -> DataFrame:
-    """The rate table in its declared column order and types."""
+    """The rate table in its declared column order and types (empty if absent)."""
     if not list_names(spark, path):
         return spark.createDataFrame([], RATES_DDL)
     return spark.read.schema(RATES_DDL).parquet(path).select(*RATE_COLUMNS)
 
 
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    if not list_names(spark, path):
+        return spark.createDataFrame([], REJECTED_DDL)
+    return spark.read.schema(REJECTED_DDL).parquet(path)
+
+
 # ----------------------------------------------------------- rate reports
 
 
@@ -320,9 +325,7 @@ def run_load_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_rejected_rate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "rates")
     load_rates(spark, read_source_table(spark, tables_dir, "fx_payloads"), root)
-    return spark.read.schema(REJECTED_DDL).parquet(f"{root}/dw/rejected_rate_payloads").select(
-        "proc_date", "fetched_at", "payload", "reason"
-    )
+    return read_rejected(spark, f"{root}/dw/rejected_rate_payloads")
 
 
 def run_eur_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def ensure_sales_tables(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     lake = sales.SalesLake(root)
     specs = [
-        ("dw.dim_currency_rate", RATES_DDL, f"{root}/dw/dim_currency_rate", ["rate_date"]),
+        ("dw.dim_currency_rate", RATES_DDL, f"{root}/dw/dim_currency_rate", []),
         ("dw.stg_sales", f"{sales.STAGING_DDL}, {sales.PARTITION} date", lake.staging, [sales.PARTITION]),
         ("dw.fact_sales", f"{sales.FACT_DDL}, {sales.PARTITION} date", lake.fact, [sales.PARTITION]),
     ]

@@ -51,6 +51,7 @@ from tidewater.operators import assert_constraints, upsert_partitioned
 from tidewater.plans.currency import convert_to_usd, load_rates, read_rates
 from tidewater.session import list_names, new_work_dir, path_exists, use_utc
 from tidewater.sources import read_source_table, register_table, replace_partitions
+from tidewater.sources.tables import rebalanced
 
 STAGING_COLUMNS = ("sale_id", "product_id", "sale_ts", "qty", "amount_src", "currency_src")
 FACT_COLUMNS = (*STAGING_COLUMNS, "amount_usd")
@@ -308,7 +309,7 @@ def init_fact(spark: SparkSession, lake: SalesLake, history: DataFrame) -> bool:
         return False
     rows = history.select(*FACT_COLUMNS).withColumn(PARTITION, F.to_date("sale_ts"))
     assert_constraints(rows, ["sale_id"], [c for c in STAGING_COLUMNS], table=FACT_TABLE)
-    rows.write.partitionBy(PARTITION).parquet(lake.fact)
+    rebalanced(rows, PARTITION).write.partitionBy(PARTITION).parquet(lake.fact)
     register_table(spark, FACT_TABLE, lake.fact, columns_ddl=f"{FACT_DDL}, {PARTITION} date", partition_by=[PARTITION])
     return True
 
@@ -317,7 +318,7 @@ def write_manifest(spark: SparkSession, lake: SalesLake, files: DataFrame, lines
     """Triage the days' files: manifest rows, empty files routed to errors."""
     manifest = triage_landing(files, lines, days)
     rows = manifest.select("file_path", "arrived_at", "n_bytes", "n_rows", "route", "proc_date")
-    replace_partitions(spark, rows, lake.manifest, "proc_date", days)
+    replace_partitions(spark, rows, lake.manifest, "proc_date", days, reads_target=False)
     register_table(spark, MANIFEST_TABLE, lake.manifest, columns_ddl=MANIFEST_DDL, partition_by=["proc_date"])
     return spark.read.schema(MANIFEST_DDL).parquet(lake.manifest).where(F.col("proc_date").isin(list(days)))
 
@@ -331,9 +332,9 @@ def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: D
     rows = staged_rows(files, lines, days).withColumn(PARTITION, F.to_date("sale_ts"))
     assert_constraints(rows, [PARTITION, "sale_id"], STAGING_COLUMNS, table=STAGING_TABLE)
     errors = staging_errors(files, lines, days).select("file_path", "line_no", "reason", "proc_date")
-    replace_partitions(spark, errors, lake.errors, "proc_date", days)
+    replace_partitions(spark, errors, lake.errors, "proc_date", days, reads_target=False)
     register_table(spark, ERRORS_TABLE, lake.errors, columns_ddl=ERRORS_DDL, partition_by=["proc_date"])
-    replace_partitions(spark, rows, lake.staging, PARTITION, days)
+    replace_partitions(spark, rows, lake.staging, PARTITION, days, reads_target=False)
     register_table(
         spark, STAGING_TABLE, lake.staging, columns_ddl=f"{STAGING_DDL}, {PARTITION} date", partition_by=[PARTITION]
     )
@@ -374,7 +375,8 @@ def export_days(spark: SparkSession, lake: SalesLake, days) -> None:
         F.date_format("sale_ts", "dd").alias("day"),
     )
     (
-        parts.write.mode("overwrite")
+        rebalanced(parts, *EXPORT_PARTS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*EXPORT_PARTS)
         .parquet(lake.export)

@@ -7,6 +7,7 @@ from tidewater.sources.tables import (
     publish_view,
     register_table,
     replace_partitions,
+    replace_rows,
     save_mode,
     write_table,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "read_source_table",
     "register_table",
     "replace_partitions",
+    "replace_rows",
     "save_mode",
     "write_csv",
     "write_table",

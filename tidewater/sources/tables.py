@@ -27,6 +27,16 @@ def save_mode(run_mode: str) -> str:
         raise ValueError(f"run_mode must be 'full' or 'incremental', got {run_mode!r}") from None
 
 
+def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows by partition columns into evenly sized tasks before a write.
+
+    Adaptive execution merges small partitions and splits large ones, so a
+    partitioned write yields few files per small day and several files for a
+    very large day, instead of one file per task per day.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -35,6 +45,8 @@ def write_table(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Replace (``full``) or append to (``incremental``) a table folder."""
+    if partition_by:
+        df = rebalanced(df, *partition_by)
     writer = df.write.mode(save_mode(run_mode)).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -135,42 +147,56 @@ def _partition_dir(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/{column}={value}"
 
 
+def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace a small, unpartitioned table whose new rows may read the old ones."""
+    with scratch(spark, "table") as tmp:
+        rows.write.parquet(tmp)
+        spark.read.schema(rows.schema).parquet(tmp).write.mode("overwrite").parquet(path)
+
+
 def replace_partitions(
     spark: SparkSession,
     rows: DataFrame,
     path: str,
     partition_col: str,
     touched: Iterable,
+    reads_target: bool = True,
 ) -> None:
     """Make each touched partition of a table hold exactly ``rows``' share.
 
-    ``rows`` may read the table itself: it is first materialized in a
-    scratch folder. Partitions in ``touched`` that receive no row are
-    emptied, because a dynamic overwrite leaves absent partitions alone.
-    Partitions not in ``touched`` are never rewritten.
+    When ``rows`` reads the table itself (``reads_target``) it is first
+    materialized in a scratch folder, since Spark refuses to overwrite a
+    path that the same plan reads. Existing partitions in ``touched`` that
+    receive no row are emptied, because a dynamic overwrite leaves absent
+    partitions alone. Partitions not in ``touched`` are never rewritten.
     """
     touched = {str(v) for v in touched}
     with scratch(spark, "partitions") as tmp:
-        rows.write.partitionBy(partition_col).parquet(tmp)
-        staged = spark.read.schema(rows.schema).parquet(tmp).select(*rows.columns)
-        filled = {
-            name.split("=", 1)[1] for name in list_names(spark, tmp) if name.startswith(f"{partition_col}=")
-        }
+        if reads_target:
+            rebalanced(rows, partition_col).write.partitionBy(partition_col).parquet(tmp)
+            rows = spark.read.schema(rows.schema).parquet(tmp).select(*rows.columns)
+            filled = _partition_values(spark, tmp, partition_col)
+        else:
+            filled = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
         unexpected = filled - touched
         if unexpected:
             raise ValueError(f"rows fall outside the touched partitions: {sorted(unexpected)[:5]}")
+        existing = _partition_values(spark, path, partition_col)
         if filled:
             (
-                staged.write.mode("overwrite")
+                rebalanced(rows, partition_col)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(partition_col)
                 .parquet(path)
             )
-        existing = {
-            name.split("=", 1)[1] for name in list_names(spark, path) if name.startswith(f"{partition_col}=")
-        }
-        empty = staged.drop(partition_col).limit(0)
+        empty = rows.drop(partition_col).limit(0)
         for value in sorted((touched - filled) & existing):
             empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
         if not path_exists(spark, path):
-            staged.limit(0).write.partitionBy(partition_col).parquet(path)
+            rows.limit(0).write.partitionBy(partition_col).parquet(path)
+
+
+def _partition_values(spark: SparkSession, path: str, partition_col: str) -> set:
+    prefix = f"{partition_col}="
+    return {name[len(prefix):] for name in list_names(spark, path) if name.startswith(prefix)}
