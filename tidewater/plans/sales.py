@@ -190,9 +190,12 @@ def staged_rows(
     return latest_versions(valid_lines(parse_lines(files, lines, days)), per_day=True, with_source=with_source)
 
 
-def staging_errors(files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+def staging_errors(
+    files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """Refused lines (bad_value, off_date) and empty ``.csv`` files (empty_file)."""
-    bad = parse_lines(files, lines, days).where(F.col("reason").isNotNull())
+    parsed = parsed if parsed is not None else parse_lines(files, lines, days)
+    bad = parsed.where(F.col("reason").isNotNull())
     bad = bad.select("file_path", "line_no", "proc_date", "reason")
     empty = triage_landing(files, lines, days).where(F.col("n_rows") == 0)
     empty = empty.select(
@@ -326,18 +329,24 @@ def write_manifest(spark: SparkSession, lake: SalesLake, files: DataFrame, lines
 def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> DataFrame:
     """Replace the days in the staging table (even when empty) and their errors.
 
-    Key and NOT NULL are checked before anything is written.
+    Key and NOT NULL are checked before anything is written. The days' lines
+    are parsed once and kept for the three uses (rows, errors, checks); a
+    lost cached block is simply recomputed.
     """
     days = list(days)
-    rows = staged_rows(files, lines, days).withColumn(PARTITION, F.to_date("sale_ts"))
-    assert_constraints(rows, [PARTITION, "sale_id"], STAGING_COLUMNS, table=STAGING_TABLE)
-    errors = staging_errors(files, lines, days).select("file_path", "line_no", "reason", "proc_date")
-    replace_partitions(spark, errors, lake.errors, "proc_date", days, reads_target=False)
-    register_table(spark, ERRORS_TABLE, lake.errors, columns_ddl=ERRORS_DDL, partition_by=["proc_date"])
-    replace_partitions(spark, rows, lake.staging, PARTITION, days, reads_target=False)
-    register_table(
-        spark, STAGING_TABLE, lake.staging, columns_ddl=f"{STAGING_DDL}, {PARTITION} date", partition_by=[PARTITION]
-    )
+    parsed = parse_lines(files, lines, days).persist()
+    try:
+        rows = latest_versions(valid_lines(parsed), per_day=True).withColumn(PARTITION, F.to_date("sale_ts"))
+        assert_constraints(rows, [PARTITION, "sale_id"], STAGING_COLUMNS, table=STAGING_TABLE)
+        errors = staging_errors(files, lines, days, parsed).select("file_path", "line_no", "reason", "proc_date")
+        replace_partitions(spark, errors, lake.errors, "proc_date", days, reads_target=False)
+        register_table(spark, ERRORS_TABLE, lake.errors, columns_ddl=ERRORS_DDL, partition_by=["proc_date"])
+        replace_partitions(spark, rows, lake.staging, PARTITION, days, reads_target=False)
+        register_table(
+            spark, STAGING_TABLE, lake.staging, columns_ddl=f"{STAGING_DDL}, {PARTITION} date", partition_by=[PARTITION]
+        )
+    finally:
+        parsed.unpersist()
     return read_staging(spark, lake, days)
 
 

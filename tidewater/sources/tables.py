@@ -149,6 +149,9 @@ def _partition_dir(path: str, column: str, value) -> str:
 
 def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Replace a small, unpartitioned table whose new rows may read the old ones."""
+    if not list_names(spark, path):
+        rows.write.mode("overwrite").parquet(path)
+        return
     with scratch(spark, "table") as tmp:
         rows.write.parquet(tmp)
         spark.read.schema(rows.schema).parquet(tmp).write.mode("overwrite").parquet(path)
