@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import strip_to_null, to_decimal, to_integer, to_iso_date
 from tidewater.operators import top_k
 from tidewater.session import new_work_dir, use_utc
-from tidewater.sources import publish_view, read_source_table, register_table, write_table
+from tidewater.sources import publish_view, read_csv, read_source_table, register_table, write_table
 
 TOTAL_TYPE = "decimal(38,2)"
 
@@ -159,6 +159,19 @@ def customer_key_violations(customers: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ job
 
 
+def curate_csv(spark: SparkSession, src: str, dst: str, kind: str) -> DataFrame:
+    """Clean a folder of raw CSV exports (``kind`` 'customers' or 'orders') into Parquet.
+
+    Columns are selected by header name, since a CSV schema binds by
+    position. Returns the curated table.
+    """
+    curate = {"customers": curate_customers, "orders": curate_orders}
+    if kind not in curate:
+        raise ValueError(f"kind must be one of {sorted(curate)}, got {kind!r}")
+    write_table(curate[kind](read_csv(spark, src)), dst)
+    return spark.read.parquet(dst)
+
+
 def orders_lake_job(spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str) -> DataFrame:
     """The whole orders job; returns the reconciliation row.
 
