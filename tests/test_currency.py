@@ -17,6 +17,8 @@ CASES = [
     (currency.run_convert_to_usd_usd_base, currency_sql.CONVERT_TO_USD_USD_BASE_REF_SQL),
     (currency.run_convert_to_usd_eur_base, currency_sql.CONVERT_TO_USD_EUR_BASE_REF_SQL),
     (currency.run_daily_usd_revenue, currency_sql.DAILY_USD_REVENUE_REF_SQL),
+    (currency.run_revenue_by_currency_day, currency_sql.REVENUE_BY_CURRENCY_DAY_REF_SQL),
+    (currency.run_rate_moves, currency_sql.RATE_MOVES_REF_SQL),
 ]
 
 

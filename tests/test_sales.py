@@ -10,6 +10,7 @@ CASES = [
     (sales.run_staging_errors, sales_sql.STAGING_ERRORS_REF_SQL),
     (sales.run_sales_key_violations, sales_sql.SALES_KEY_VIOLATIONS_REF_SQL),
     (sales.run_moved_sales, sales_sql.MOVED_SALES_REF_SQL),
+    (sales.run_landing_lateness, sales_sql.LANDING_LATENESS_REF_SQL),
     (sales.run_republish_late_days, sales_sql.REPUBLISH_LATE_DAYS_REF_SQL),
     (sales.run_qc_counts, sales_sql.QC_COUNTS_REF_SQL),
     (sales.run_qc_counts_wide, sales_sql.QC_COUNTS_WIDE_REF_SQL),

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import currency_code, to_iso_date, usd_amount
@@ -300,6 +300,37 @@ def approx_median_sale_usd_per_day(converted: DataFrame, accuracy: int = 10000)
     )
 
 
+def revenue_by_currency_day(converted: DataFrame) -> DataFrame:
+    """Per day and sale currency: sales, source total, USD total and unconverted sales."""
+    return converted.groupBy("rate_date", "currency_src").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum("amount_src").cast("decimal(38,2)").alias("amount_src_total"),
+        F.sum("amount_usd").cast("decimal(38,2)").alias("amount_usd_total"),
+        F.count_if(F.col("amount_usd").isNull()).cast("bigint").alias("n_unconverted"),
+    )
+
+
+def rate_moves(rates: DataFrame) -> DataFrame:
+    """Each quote with the previous loaded quote of the same pair and the relative move.
+
+    ``prev_rate_date`` is the latest earlier day with a quote for the pair;
+    ``pct_change`` = (rate / prev_rate - 1) * 100 as a double, NULL for the
+    first quote of a pair. Windows are per currency pair, whose size is the
+    number of days.
+    """
+    w = Window.partitionBy("src_currency", "dst_currency").orderBy("rate_date")
+    prev_rate = F.lag("rate").over(w)
+    return rates.select(
+        "rate_date",
+        "src_currency",
+        "dst_currency",
+        "rate",
+        F.lag("rate_date").over(w).alias("prev_rate_date"),
+        prev_rate.alias("prev_rate"),
+        ((F.col("rate").cast("double") / prev_rate.cast("double") - 1) * 100).alias("pct_change"),
+    )
+
+
 # --------------------------------------------------- runs over a table folder
 
 
@@ -359,3 +390,11 @@ def run_daily_usd_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_approx_median_sale_usd_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_median_sale_usd_per_day(_converted(spark, tables_dir, "USD"))
+
+
+def run_revenue_by_currency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_currency_day(_converted(spark, tables_dir, "USD"))
+
+
+def run_rate_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rate_moves(_loaded_rates(spark, tables_dir))

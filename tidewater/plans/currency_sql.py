@@ -144,3 +144,18 @@ SELECT rate_date, max(n) AS n_sales,
        CAST(max(amount_usd) FILTER (WHERE k <= ceil(0.51 * n)) AS DOUBLE) AS hi
 FROM c GROUP BY rate_date
 """
+
+REVENUE_BY_CURRENCY_DAY_REF_SQL = f"""
+SELECT rate_date, currency_src, count(*) AS n_sales, CAST(sum(amount_src) AS DECIMAL(38,2)) AS amount_src_total,
+       CAST(sum(amount_usd) AS DECIMAL(38,2)) AS amount_usd_total,
+       count(*) FILTER (WHERE amount_usd IS NULL) AS n_unconverted
+FROM ({CONVERT_TO_USD_USD_BASE_REF_SQL}) GROUP BY ALL
+"""
+
+RATE_MOVES_REF_SQL = f"""
+SELECT rate_date, src_currency, dst_currency, rate,
+       lag(rate_date) OVER w AS prev_rate_date, lag(rate) OVER w AS prev_rate,
+       (CAST(rate AS DOUBLE) / CAST(lag(rate) OVER w AS DOUBLE) - 1) * 100 AS pct_change
+FROM ({LOAD_RATES_REF_SQL})
+WINDOW w AS (PARTITION BY src_currency, dst_currency ORDER BY rate_date)
+"""

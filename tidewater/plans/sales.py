@@ -258,6 +258,28 @@ def republish_counts(files: DataFrame, lines: DataFrame, cutoff_hour: int = 6) -
     )
 
 
+def landing_lateness(files: DataFrame, cutoff_hour: int = 6) -> DataFrame:
+    """Per folder day: ``.csv`` files, how many came after the cutoff, and the worst lag.
+
+    A file is late when it arrived at or after ``cutoff_hour`` UTC of the
+    day after its folder's day; ``max_lag_hours`` is measured from the end
+    of the folder's day.
+    """
+    day = folder_day(F.col("file_path"))
+    day_end = F.to_timestamp(F.date_add(day, 1))
+    deadline = day_end + F.make_interval(hours=F.lit(cutoff_hour))
+    lag_hours = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(day_end)) / F.lit(3_600_000_000)
+    return (
+        files.where(is_csv(F.col("file_path")))
+        .groupBy(day.alias("proc_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.count_if(F.col("arrived_at") >= deadline).cast("bigint").alias("n_late_files"),
+            F.max(lag_hours).alias("max_lag_hours"),
+        )
+    )
+
+
 # --------------------------------------------------------- quality checks
 
 
@@ -660,3 +682,7 @@ def run_qc_missing_in_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_qc_null_amount_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qc_null_amount_usd(_prior(spark, tables_dir), DEMO_DAY)
+
+
+def run_landing_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_lateness(_landing(spark, tables_dir)[0])

@@ -189,3 +189,13 @@ SALES_BACKFILL_REF_SQL = f"""
 SELECT *{_PARTS} FROM ({UPSERT_FACT_SALES_REF_SQL})
 WHERE CAST(sale_ts AS DATE) BETWEEN DATE '2025-09-01' AND DATE '2025-11-29'
 """
+
+LANDING_LATENESS_REF_SQL = rf"""
+WITH f AS (SELECT try_cast({_FOLDER} AS DATE) AS proc_date, arrived_at,
+                  CAST(try_cast({_FOLDER} AS DATE) + 1 AS TIMESTAMPTZ) AS day_end
+           FROM landing_files WHERE ends_with(file_path, '.csv'))
+SELECT proc_date, count(*) AS n_files,
+       count(*) FILTER (WHERE arrived_at >= day_end + INTERVAL 6 HOUR) AS n_late_files,
+       max((epoch_us(arrived_at) - epoch_us(day_end)) / 3600000000) AS max_lag_hours
+FROM f GROUP BY proc_date
+"""
