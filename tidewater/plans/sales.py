@@ -65,6 +65,8 @@ ERRORS_DDL = "file_path string, line_no int, reason string, proc_date date"
 AUDIT_DDL = "step string, proc_date date, row_count bigint, started_at timestamp, duration_ms bigint"
 EXPORT_PARTS = ("year", "month", "day")
 
+VERSION_COLUMNS = (*STAGING_COLUMNS, "arrived_at", "line_no", "file_path", "proc_date")
+VERSIONS_DDL = f"{STAGING_DDL}, arrived_at timestamp, line_no int, file_path string, proc_date date"
 STAGING_TABLE = "dw.stg_sales"
 FACT_TABLE = "dw.fact_sales"
 ERRORS_TABLE = "dw.staging_errors"
@@ -81,6 +83,7 @@ class SalesLake:
         self.errors = f"{self.root}/dw/staging_errors"
         self.fact = f"{self.root}/dw/fact_sales"
         self.export = f"{self.root}/gold/sales"
+        self.versions = f"{self.root}/dw/landed_versions"
         self.audit = f"{self.root}/audit/etl_audit"
 
 
@@ -323,6 +326,11 @@ def read_staging(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date] |
     return df.select(*STAGING_COLUMNS)
 
 
+def read_versions(spark: SparkSession, lake: SalesLake) -> DataFrame:
+    """Valid landed line versions of every staged day."""
+    return spark.read.schema(VERSIONS_DDL).parquet(lake.versions).select(*VERSION_COLUMNS)
+
+
 def read_export(spark: SparkSession, lake: SalesLake) -> DataFrame:
     schema = f"{FACT_DDL}, year int, month int, day int"
     return spark.read.schema(schema).parquet(lake.export)
@@ -351,7 +359,10 @@ def write_manifest(spark: SparkSession, lake: SalesLake, files: DataFrame, lines
 def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> DataFrame:
     """Replace the days in the staging table (even when empty) and their errors.
 
-    Key and NOT NULL are checked before anything is written. The days' lines
+    The days' valid line versions (with their arrival order) are kept in
+    ``landed_versions``, so later merges can pick a sale's latest version
+    across days without parsing old files again. Key and NOT NULL are
+    checked before anything is written. The days' lines
     are parsed once and kept for the three uses (rows, errors, checks); a
     lost cached block is simply recomputed.
     """
@@ -364,6 +375,8 @@ def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: D
         replace_partitions(spark, errors, lake.errors, "proc_date", days, reads_target=False)
         register_table(spark, ERRORS_TABLE, lake.errors, columns_ddl=ERRORS_DDL, partition_by=["proc_date"])
         replace_partitions(spark, rows, lake.staging, PARTITION, days, reads_target=False)
+        versions = valid_lines(parsed).select(*VERSION_COLUMNS)
+        replace_partitions(spark, versions, lake.versions, "proc_date", days, reads_target=False)
         register_table(
             spark, STAGING_TABLE, lake.staging, columns_ddl=f"{STAGING_DDL}, {PARTITION} date", partition_by=[PARTITION]
         )
@@ -527,9 +540,8 @@ def backfill_job(
     write_manifest(spark, lake, files, lines, days)
     load_rates(spark, payloads, root)
     stage_sales(spark, lake, files, lines, days)
-    scoped_files = _for_days(files, days)
-    source = latest_versions(valid_lines(parse_lines(scoped_files, lines)), per_day=False)
-    publish(spark, lake, source, rates_base)
+    versions = read_versions(spark, lake).where(F.col("proc_date").isin(days))
+    publish(spark, lake, latest_versions(versions, per_day=False), rates_base)
     calendar = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     export_days(spark, lake, calendar)
     return read_export(spark, lake)
