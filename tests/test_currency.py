@@ -7,24 +7,24 @@ from tests.oracle import assert_same_rows, duckdb_rows, tables_dir
 from tidewater.plans import currency, currency_sql
 
 CASES = [
-    (currency.run_flatten_rate_payloads, currency_sql.FLATTEN_RATE_PAYLOADS_REF_SQL),
-    (currency.run_load_rates, currency_sql.LOAD_RATES_REF_SQL),
-    (currency.run_rejected_rate_payloads, currency_sql.REJECTED_RATE_PAYLOADS_REF_SQL),
-    (currency.run_eur_cross_rates, currency_sql.EUR_CROSS_RATES_REF_SQL),
-    (currency.run_rates_for_day, currency_sql.RATES_FOR_DAY_REF_SQL),
-    (currency.run_qc_rate_count, currency_sql.QC_RATE_COUNT_REF_SQL),
-    (currency.run_currency_rate_gaps, currency_sql.CURRENCY_RATE_GAPS_REF_SQL),
-    (currency.run_convert_to_usd_usd_base, currency_sql.CONVERT_TO_USD_USD_BASE_REF_SQL),
-    (currency.run_convert_to_usd_eur_base, currency_sql.CONVERT_TO_USD_EUR_BASE_REF_SQL),
-    (currency.run_daily_usd_revenue, currency_sql.DAILY_USD_REVENUE_REF_SQL),
-    (currency.run_revenue_by_currency_day, currency_sql.REVENUE_BY_CURRENCY_DAY_REF_SQL),
-    (currency.run_rate_moves, currency_sql.RATE_MOVES_REF_SQL),
+    (currency.run_flatten_rate_payloads, currency_sql.FLATTEN_RATE_PAYLOADS_EXPECTED_SQL),
+    (currency.run_load_rates, currency_sql.LOAD_RATES_EXPECTED_SQL),
+    (currency.run_rejected_rate_payloads, currency_sql.REJECTED_RATE_PAYLOADS_EXPECTED_SQL),
+    (currency.run_eur_cross_rates, currency_sql.EUR_CROSS_RATES_EXPECTED_SQL),
+    (currency.run_rates_for_day, currency_sql.RATES_FOR_DAY_EXPECTED_SQL),
+    (currency.run_qc_rate_count, currency_sql.QC_RATE_COUNT_EXPECTED_SQL),
+    (currency.run_currency_rate_gaps, currency_sql.CURRENCY_RATE_GAPS_EXPECTED_SQL),
+    (currency.run_convert_to_usd_usd_base, currency_sql.CONVERT_TO_USD_USD_BASE_EXPECTED_SQL),
+    (currency.run_convert_to_usd_eur_base, currency_sql.CONVERT_TO_USD_EUR_BASE_EXPECTED_SQL),
+    (currency.run_daily_usd_revenue, currency_sql.DAILY_USD_REVENUE_EXPECTED_SQL),
+    (currency.run_revenue_by_currency_day, currency_sql.REVENUE_BY_CURRENCY_DAY_EXPECTED_SQL),
+    (currency.run_rate_moves, currency_sql.RATE_MOVES_EXPECTED_SQL),
 ]
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_currency_against_reference(spark, data_root, sf, run, sql):
+def test_currency_against_expected_sql(spark, data_root, sf, run, sql):
     folder = tables_dir(data_root, sf)
     assert_same_rows(run(spark, folder), sql, folder)
 

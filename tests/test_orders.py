@@ -6,21 +6,21 @@ from tidewater.plans import orders, orders_sql
 CASES = [
     (orders.run_curate_customers, orders_sql.CURATED_CUSTOMERS_SQL),
     (orders.run_curate_orders, orders_sql.CURATED_ORDERS_SQL),
-    (orders.run_sales_per_customer, orders_sql.SALES_PER_CUSTOMER_REF_SQL),
-    (orders.run_sales_per_country, orders_sql.SALES_PER_COUNTRY_REF_SQL),
-    (orders.run_orders_lake, orders_sql.RECONCILE_TOTALS_REF_SQL),
-    (orders.run_reconcile_totals, orders_sql.RECONCILE_TOTALS_REF_SQL),
-    (orders.run_top_countries_by_sales, orders_sql.TOP_COUNTRIES_BY_SALES_REF_SQL),
-    (orders.run_top_customers_by_sales, orders_sql.TOP_CUSTOMERS_BY_SALES_REF_SQL),
-    (orders.run_orders_grand_total, orders_sql.ORDERS_GRAND_TOTAL_REF_SQL),
-    (orders.run_orphan_orders, orders_sql.ORPHAN_ORDERS_REF_SQL),
-    (orders.run_customer_key_violations, orders_sql.CUSTOMER_KEY_VIOLATIONS_REF_SQL),
+    (orders.run_sales_per_customer, orders_sql.SALES_PER_CUSTOMER_EXPECTED_SQL),
+    (orders.run_sales_per_country, orders_sql.SALES_PER_COUNTRY_EXPECTED_SQL),
+    (orders.run_orders_lake, orders_sql.RECONCILE_TOTALS_EXPECTED_SQL),
+    (orders.run_reconcile_totals, orders_sql.RECONCILE_TOTALS_EXPECTED_SQL),
+    (orders.run_top_countries_by_sales, orders_sql.TOP_COUNTRIES_BY_SALES_EXPECTED_SQL),
+    (orders.run_top_customers_by_sales, orders_sql.TOP_CUSTOMERS_BY_SALES_EXPECTED_SQL),
+    (orders.run_orders_grand_total, orders_sql.ORDERS_GRAND_TOTAL_EXPECTED_SQL),
+    (orders.run_orphan_orders, orders_sql.ORPHAN_ORDERS_EXPECTED_SQL),
+    (orders.run_customer_key_violations, orders_sql.CUSTOMER_KEY_VIOLATIONS_EXPECTED_SQL),
 ]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_orders_against_reference(spark, data_root, sf, run, sql):
+def test_orders_against_expected_sql(spark, data_root, sf, run, sql):
     folder = tables_dir(data_root, sf)
     assert_same_rows(run(spark, folder), sql, folder)
 

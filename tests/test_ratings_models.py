@@ -4,21 +4,21 @@ from tests.oracle import assert_same_rows, duckdb_rows, tables_dir
 from tidewater.plans import ratings, ratings_sql
 
 CASES = [
-    (ratings.run_movie_genres, ratings_sql.MOVIE_GENRES_REF_SQL, False),
-    (ratings.run_avg_rating_per_genre, ratings_sql.AVG_RATING_PER_GENRE_REF_SQL, False),
-    (ratings.run_movie_decade_stats, ratings_sql.MOVIE_DECADE_STATS_REF_SQL, False),
-    (ratings.run_top_movies_per_decade, ratings_sql.TOP_MOVIES_PER_DECADE_REF_SQL, False),
-    (ratings.run_decade_report, ratings_sql.DECADE_REPORT_REF_SQL, True),
-    (ratings.run_genre_report, ratings_sql.GENRE_REPORT_REF_SQL, True),
-    (ratings.run_rating_distribution_per_user, ratings_sql.RATING_DISTRIBUTION_PER_USER_REF_SQL, False),
-    (ratings.run_unknown_movie_ratings, ratings_sql.UNKNOWN_MOVIE_RATINGS_REF_SQL, False),
-    (ratings.run_ratings_in_year_range, ratings_sql.RATINGS_IN_YEAR_RANGE_REF_SQL, False),
+    (ratings.run_movie_genres, ratings_sql.MOVIE_GENRES_EXPECTED_SQL, False),
+    (ratings.run_avg_rating_per_genre, ratings_sql.AVG_RATING_PER_GENRE_EXPECTED_SQL, False),
+    (ratings.run_movie_decade_stats, ratings_sql.MOVIE_DECADE_STATS_EXPECTED_SQL, False),
+    (ratings.run_top_movies_per_decade, ratings_sql.TOP_MOVIES_PER_DECADE_EXPECTED_SQL, False),
+    (ratings.run_decade_report, ratings_sql.DECADE_REPORT_EXPECTED_SQL, True),
+    (ratings.run_genre_report, ratings_sql.GENRE_REPORT_EXPECTED_SQL, True),
+    (ratings.run_rating_distribution_per_user, ratings_sql.RATING_DISTRIBUTION_PER_USER_EXPECTED_SQL, False),
+    (ratings.run_unknown_movie_ratings, ratings_sql.UNKNOWN_MOVIE_RATINGS_EXPECTED_SQL, False),
+    (ratings.run_ratings_in_year_range, ratings_sql.RATINGS_IN_YEAR_RANGE_EXPECTED_SQL, False),
 ]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("run,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_ratings_against_reference(spark, data_root, sf, run, sql, ordered):
+def test_ratings_against_expected_sql(spark, data_root, sf, run, sql, ordered):
     folder = tables_dir(data_root, sf)
     assert_same_rows(run(spark, folder), sql, folder, ordered=ordered)
 

@@ -7,6 +7,6 @@ lake tables, and runners that take a folder of source tables.
 * ``sales``    - landed files to staging, fact table and day export
 * ``extras``   - schema evolution, table bootstrap and the export view
 
-Each flow has a sibling ``*_sql`` module with reference SQL (DuckDB dialect)
+Each flow has a sibling ``*_sql`` module with expected-result SQL (DuckDB dialect)
 that states what its queries return; the tests compare against it.
 """

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the rate load and USD conversion.
+"""Expected-result SQL (DuckDB dialect) for the rate load and USD conversion.
 
 Money is checked with integer arithmetic on unscaled values (HUGEINT), so
-the reference never divides decimals through a double.
+the check never divides decimals through a double.
 """
 
 VALIDATED_PAYLOADS_SQL = r"""
@@ -35,11 +35,11 @@ SELECT p.proc_date, p.fetched_at, p.payload,
 FROM p LEFT JOIN agg a ON a.pid = p.pid
 """
 
-REJECTED_RATE_PAYLOADS_REF_SQL = f"""
+REJECTED_RATE_PAYLOADS_EXPECTED_SQL = f"""
 SELECT proc_date, fetched_at, payload, reason FROM ({VALIDATED_PAYLOADS_SQL}) WHERE reason IS NOT NULL
 """
 
-LOAD_RATES_REF_SQL = f"""
+LOAD_RATES_EXPECTED_SQL = f"""
 WITH v AS ({VALIDATED_PAYLOADS_SQL}),
 w AS (SELECT * FROM v WHERE reason IS NULL
       QUALIFY row_number() OVER (PARTITION BY rate_date, src_currency ORDER BY fetched_at DESC, payload DESC) = 1)
@@ -49,7 +49,7 @@ SELECT w.rate_date, w.src_currency, upper(substr(e.key, 1, 3)) AS dst_currency,
 FROM w, json_each(w.payload, '$.rates') e
 """
 
-FLATTEN_RATE_PAYLOADS_REF_SQL = """
+FLATTEN_RATE_PAYLOADS_EXPECTED_SQL = """
 WITH p AS (
   SELECT *, CASE WHEN is_obj THEN payload ELSE '{}' END AS obj
   FROM (SELECT *, CASE WHEN coalesce(json_valid(payload), false) THEN json_type(payload) = 'OBJECT'
@@ -59,25 +59,25 @@ SELECT proc_date, fetched_at, json_extract_string(obj, '$.date') AS date_text,
 FROM p, json_each(p.obj, '$.rates') e WHERE is_obj
 """
 
-EUR_CROSS_RATES_REF_SQL = f"""
+EUR_CROSS_RATES_EXPECTED_SQL = f"""
 SELECT rate_date, max(CASE WHEN dst_currency = 'USD' THEN rate END) AS eur_to_usd
-FROM ({LOAD_RATES_REF_SQL}) WHERE src_currency = 'EUR' GROUP BY rate_date
+FROM ({LOAD_RATES_EXPECTED_SQL}) WHERE src_currency = 'EUR' GROUP BY rate_date
 """
 
-RATES_FOR_DAY_REF_SQL = f"""
-SELECT dst_currency, rate FROM ({LOAD_RATES_REF_SQL})
+RATES_FOR_DAY_EXPECTED_SQL = f"""
+SELECT dst_currency, rate FROM ({LOAD_RATES_EXPECTED_SQL})
 WHERE rate_date = DATE '2025-10-15' AND src_currency = 'EUR'
 """
 
-QC_RATE_COUNT_REF_SQL = f"""
-WITH r AS ({LOAD_RATES_REF_SQL}),
+QC_RATE_COUNT_EXPECTED_SQL = f"""
+WITH r AS ({LOAD_RATES_EXPECTED_SQL}),
 d AS (SELECT CAST(unnest(generate_series(DATE '2025-09-01', DATE '2025-11-29', INTERVAL 1 DAY)) AS DATE) AS rate_date
       UNION SELECT rate_date FROM r)
 SELECT d.rate_date, (SELECT count(*) FROM r WHERE r.rate_date = d.rate_date) AS n_rates FROM d
 """
 
-CURRENCY_RATE_GAPS_REF_SQL = f"""
-WITH r AS ({LOAD_RATES_REF_SQL})
+CURRENCY_RATE_GAPS_EXPECTED_SQL = f"""
+WITH r AS ({LOAD_RATES_EXPECTED_SQL})
 SELECT CAST(sale_ts AS DATE) AS day, currency_src, count(*) AS n_sales,
        CAST(sum(amount_src) AS DECIMAL(38,2)) AS amount_src_total
 FROM fact_sales_prior f
@@ -90,8 +90,8 @@ GROUP BY ALL
 # Half-up division of non-negative integers, as SQL text over two expressions.
 _CENTS_FROM_MICRO = "((micro + 5000) // 10000)"
 
-CONVERT_TO_USD_USD_BASE_REF_SQL = f"""
-WITH r AS (SELECT * FROM ({LOAD_RATES_REF_SQL}) WHERE src_currency = 'USD'),
+CONVERT_TO_USD_USD_BASE_EXPECTED_SQL = f"""
+WITH r AS (SELECT * FROM ({LOAD_RATES_EXPECTED_SQL}) WHERE src_currency = 'USD'),
 s AS (SELECT f.sale_id, CAST(f.sale_ts AS DATE) AS rate_date, f.currency_src, f.amount_src,
              CAST(CAST(abs(f.amount_src) AS DECIMAL(38,2)) * 100 AS HUGEINT) AS a, CAST(CAST(r.rate AS DECIMAL(38,8)) * 100000000 AS HUGEINT) AS d
       FROM fact_sales_prior f LEFT JOIN r
@@ -104,8 +104,8 @@ SELECT sale_id, rate_date, currency_src, amount_src,
 FROM q
 """
 
-CONVERT_TO_USD_EUR_BASE_REF_SQL = f"""
-WITH r AS (SELECT * FROM ({LOAD_RATES_REF_SQL}) WHERE src_currency = 'EUR'),
+CONVERT_TO_USD_EUR_BASE_EXPECTED_SQL = f"""
+WITH r AS (SELECT * FROM ({LOAD_RATES_EXPECTED_SQL}) WHERE src_currency = 'EUR'),
 e AS (SELECT rate_date, rate FROM r WHERE dst_currency = 'USD'),
 s AS (SELECT f.sale_id, CAST(f.sale_ts AS DATE) AS rate_date, f.currency_src, f.amount_src,
              CAST(CAST(abs(f.amount_src) AS DECIMAL(38,2)) * 100 AS HUGEINT) AS a,
@@ -127,10 +127,10 @@ SELECT sale_id, rate_date, currency_src, amount_src,
 FROM q
 """
 
-DAILY_USD_REVENUE_REF_SQL = f"""
+DAILY_USD_REVENUE_EXPECTED_SQL = f"""
 SELECT rate_date, count(*) AS n_sales, count(*) FILTER (WHERE amount_usd IS NULL) AS n_unconverted,
        CAST(sum(amount_usd) AS DECIMAL(38,2)) AS revenue_usd
-FROM ({CONVERT_TO_USD_USD_BASE_REF_SQL}) GROUP BY rate_date
+FROM ({CONVERT_TO_USD_USD_BASE_EXPECTED_SQL}) GROUP BY rate_date
 """
 
 # Bounds a per-day median estimate must fall between (ranks 0.49 n and 0.51 n).
@@ -138,24 +138,24 @@ MEDIAN_BOUNDS_SQL = f"""
 WITH c AS (SELECT rate_date, amount_usd,
                   row_number() OVER (PARTITION BY rate_date ORDER BY amount_usd) AS k,
                   count(*) OVER (PARTITION BY rate_date) AS n
-           FROM ({CONVERT_TO_USD_USD_BASE_REF_SQL}) WHERE amount_usd IS NOT NULL)
+           FROM ({CONVERT_TO_USD_USD_BASE_EXPECTED_SQL}) WHERE amount_usd IS NOT NULL)
 SELECT rate_date, max(n) AS n_sales,
        CAST(min(amount_usd) FILTER (WHERE k >= greatest(floor(0.49 * n), 1)) AS DOUBLE) AS lo,
        CAST(max(amount_usd) FILTER (WHERE k <= ceil(0.51 * n)) AS DOUBLE) AS hi
 FROM c GROUP BY rate_date
 """
 
-REVENUE_BY_CURRENCY_DAY_REF_SQL = f"""
+REVENUE_BY_CURRENCY_DAY_EXPECTED_SQL = f"""
 SELECT rate_date, currency_src, count(*) AS n_sales, CAST(sum(amount_src) AS DECIMAL(38,2)) AS amount_src_total,
        CAST(sum(amount_usd) AS DECIMAL(38,2)) AS amount_usd_total,
        count(*) FILTER (WHERE amount_usd IS NULL) AS n_unconverted
-FROM ({CONVERT_TO_USD_USD_BASE_REF_SQL}) GROUP BY ALL
+FROM ({CONVERT_TO_USD_USD_BASE_EXPECTED_SQL}) GROUP BY ALL
 """
 
-RATE_MOVES_REF_SQL = f"""
+RATE_MOVES_EXPECTED_SQL = f"""
 SELECT rate_date, src_currency, dst_currency, rate,
        lag(rate_date) OVER w AS prev_rate_date, lag(rate) OVER w AS prev_rate,
        (CAST(rate AS DOUBLE) / CAST(lag(rate) OVER w AS DOUBLE) - 1) * 100 AS pct_change
-FROM ({LOAD_RATES_REF_SQL})
+FROM ({LOAD_RATES_EXPECTED_SQL})
 WINDOW w AS (PARTITION BY src_currency, dst_currency ORDER BY rate_date)
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the orders flow.
+"""Expected-result SQL (DuckDB dialect) for the orders flow.
 
 Each constant states what one orders query returns, over the raw tables
 registered as views under their own names. The test suite runs them in
@@ -27,57 +27,57 @@ SELECT CASE WHEN regexp_full_match(OrderID, '[+-]?[0-9]+') THEN try_cast(OrderID
 FROM s
 """
 
-SALES_PER_CUSTOMER_REF_SQL = f"""
+SALES_PER_CUSTOMER_EXPECTED_SQL = f"""
 WITH c AS ({CURATED_CUSTOMERS_SQL}), o AS ({CURATED_ORDERS_SQL})
 SELECT c.CustomerID, c.Name, CAST(SUM(o.Amount) AS DECIMAL(38,2)) AS TotalSales
 FROM c JOIN o ON c.CustomerID = o.CustomerID
 GROUP BY c.CustomerID, c.Name
 """
 
-SALES_PER_COUNTRY_REF_SQL = f"""
+SALES_PER_COUNTRY_EXPECTED_SQL = f"""
 WITH c AS ({CURATED_CUSTOMERS_SQL}), o AS ({CURATED_ORDERS_SQL})
 SELECT c.Country, CAST(SUM(o.Amount) AS DECIMAL(38,2)) AS TotalSales
 FROM c JOIN o ON c.CustomerID = o.CustomerID
 GROUP BY c.Country
 """
 
-RECONCILE_TOTALS_REF_SQL = f"""
+RECONCILE_TOTALS_EXPECTED_SQL = f"""
 WITH a AS (SELECT CAST(SUM(Amount) AS DECIMAL(38,2)) AS t FROM ({CURATED_ORDERS_SQL})),
-     b AS (SELECT CAST(SUM(TotalSales) AS DECIMAL(38,2)) AS t FROM ({SALES_PER_CUSTOMER_REF_SQL})),
-     c AS (SELECT CAST(SUM(TotalSales) AS DECIMAL(38,2)) AS t FROM ({SALES_PER_COUNTRY_REF_SQL}))
+     b AS (SELECT CAST(SUM(TotalSales) AS DECIMAL(38,2)) AS t FROM ({SALES_PER_CUSTOMER_EXPECTED_SQL})),
+     c AS (SELECT CAST(SUM(TotalSales) AS DECIMAL(38,2)) AS t FROM ({SALES_PER_COUNTRY_EXPECTED_SQL}))
 SELECT a.t AS total_from_orders, b.t AS total_from_view_customers, c.t AS total_from_view_country,
        (a.t IS NOT DISTINCT FROM b.t) AND (a.t IS NOT DISTINCT FROM c.t) AS matches
 FROM a, b, c
 """
 
-TOP_COUNTRIES_BY_SALES_REF_SQL = f"""
+TOP_COUNTRIES_BY_SALES_EXPECTED_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY TotalSales DESC NULLS LAST, Country ASC NULLS LAST) AS INTEGER) AS rank,
        Country, TotalSales
-FROM ({SALES_PER_COUNTRY_REF_SQL})
+FROM ({SALES_PER_COUNTRY_EXPECTED_SQL})
 QUALIFY rank <= 10
 """
 
-TOP_CUSTOMERS_BY_SALES_REF_SQL = f"""
+TOP_CUSTOMERS_BY_SALES_EXPECTED_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY TotalSales DESC NULLS LAST, CustomerID ASC NULLS LAST,
                                Name ASC NULLS LAST) AS INTEGER) AS rank,
        CustomerID, Name, TotalSales
-FROM ({SALES_PER_CUSTOMER_REF_SQL})
+FROM ({SALES_PER_CUSTOMER_EXPECTED_SQL})
 QUALIFY rank <= 10
 """
 
-ORDERS_GRAND_TOTAL_REF_SQL = f"""
+ORDERS_GRAND_TOTAL_EXPECTED_SQL = f"""
 SELECT COUNT(*) AS n_orders, COUNT(*) FILTER (WHERE Amount IS NULL) AS n_null_amount,
        CAST(SUM(Amount) AS DECIMAL(38,2)) AS total_amount
 FROM ({CURATED_ORDERS_SQL})
 """
 
-ORPHAN_ORDERS_REF_SQL = f"""
+ORPHAN_ORDERS_EXPECTED_SQL = f"""
 WITH c AS ({CURATED_CUSTOMERS_SQL}), o AS ({CURATED_ORDERS_SQL})
 SELECT o.* FROM o
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.CustomerID = o.CustomerID)
 """
 
-CUSTOMER_KEY_VIOLATIONS_REF_SQL = f"""
+CUSTOMER_KEY_VIOLATIONS_EXPECTED_SQL = f"""
 WITH c AS ({CURATED_CUSTOMERS_SQL})
 SELECT CASE WHEN CustomerID IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS issue,
        CustomerID, COUNT(*) AS n_rows, COUNT(DISTINCT (Name, Country)) AS n_versions

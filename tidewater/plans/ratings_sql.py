@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ratings models.
+"""Expected-result SQL (DuckDB dialect) for the ratings models.
 
 Silver tables of one load are the raw tables standardized and made
 distinct (the ingest columns are constant within one load).
@@ -18,7 +18,7 @@ SELECT DISTINCT
 FROM raw_movies
 """
 
-MOVIE_GENRES_REF_SQL = f"""
+MOVIE_GENRES_EXPECTED_SQL = f"""
 WITH m AS ({SILVER_MOVIES_SQL})
 SELECT movieId, title, CAST(g.i - 1 AS INTEGER) AS position, genres_arr[g.i] AS genre
 FROM m, LATERAL (SELECT unnest(generate_series(1, len(genres_arr))) AS i) g
@@ -27,7 +27,7 @@ UNION ALL
 SELECT movieId, title, NULL, NULL FROM m WHERE genres_arr IS NULL
 """
 
-AVG_RATING_PER_GENRE_REF_SQL = f"""
+AVG_RATING_PER_GENRE_EXPECTED_SQL = f"""
 WITH r AS ({SILVER_RATINGS_SQL}), m AS ({SILVER_MOVIES_SQL}),
 g AS (SELECT movieId, unnest(coalesce(genres_arr, [NULL])) AS genre FROM m)
 SELECT g.genre, COUNT(*) AS n_ratings, AVG(r.rating) AS avg_rating
@@ -35,15 +35,15 @@ FROM r JOIN g ON r.movieId = g.movieId
 GROUP BY g.genre
 """
 
-MOVIE_DECADE_STATS_REF_SQL = f"""
+MOVIE_DECADE_STATS_EXPECTED_SQL = f"""
 SELECT movieId, CAST(floor(year(rating_ts) / 10) * 10 AS INTEGER) AS decade,
        COUNT(*) AS n_ratings, AVG(rating) AS avg_rating
 FROM ({SILVER_RATINGS_SQL})
 GROUP BY ALL
 """
 
-TOP_MOVIES_PER_DECADE_REF_SQL = f"""
-WITH s AS ({MOVIE_DECADE_STATS_REF_SQL}), m AS ({SILVER_MOVIES_SQL}),
+TOP_MOVIES_PER_DECADE_EXPECTED_SQL = f"""
+WITH s AS ({MOVIE_DECADE_STATS_EXPECTED_SQL}), m AS ({SILVER_MOVIES_SQL}),
 t AS (SELECT s.decade, s.movieId, m.title, s.avg_rating, s.n_ratings
       FROM s LEFT JOIN m ON s.movieId = m.movieId WHERE s.n_ratings >= 50),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY decade
@@ -52,30 +52,30 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY decade
 SELECT decade, rank, movieId, title, avg_rating, n_ratings FROM ranked WHERE rank <= 10
 """
 
-DECADE_REPORT_REF_SQL = f"""
-SELECT * FROM ({TOP_MOVIES_PER_DECADE_REF_SQL}) ORDER BY decade ASC NULLS LAST, rank ASC
+DECADE_REPORT_EXPECTED_SQL = f"""
+SELECT * FROM ({TOP_MOVIES_PER_DECADE_EXPECTED_SQL}) ORDER BY decade ASC NULLS LAST, rank ASC
 """
 
-GENRE_REPORT_REF_SQL = f"""
-WITH g AS (SELECT genre, n_ratings, round(avg_rating, 3) AS avg_rating FROM ({AVG_RATING_PER_GENRE_REF_SQL}))
+GENRE_REPORT_EXPECTED_SQL = f"""
+WITH g AS (SELECT genre, n_ratings, round(avg_rating, 3) AS avg_rating FROM ({AVG_RATING_PER_GENRE_EXPECTED_SQL}))
 SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, n_ratings DESC, genre ASC NULLS LAST) AS INTEGER)
          AS position, genre, n_ratings, avg_rating
 FROM g QUALIFY position <= 50
 """
 
-RATING_DISTRIBUTION_PER_USER_REF_SQL = f"""
+RATING_DISTRIBUTION_PER_USER_EXPECTED_SQL = f"""
 WITH c AS (SELECT userId, rating, COUNT(*) AS n_ratings FROM ({SILVER_RATINGS_SQL}) GROUP BY ALL)
 SELECT userId, rating, n_ratings, n_ratings / SUM(n_ratings) OVER (PARTITION BY userId) AS share FROM c
 """
 
-UNKNOWN_MOVIE_RATINGS_REF_SQL = f"""
+UNKNOWN_MOVIE_RATINGS_EXPECTED_SQL = f"""
 WITH r AS ({SILVER_RATINGS_SQL}), m AS ({SILVER_MOVIES_SQL})
 SELECT movieId, COUNT(*) AS n_ratings, MIN(rating_ts) AS first_rating_ts, MAX(rating_ts) AS last_rating_ts
 FROM r WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.movieId = r.movieId)
 GROUP BY movieId
 """
 
-RATINGS_IN_YEAR_RANGE_REF_SQL = """
+RATINGS_IN_YEAR_RANGE_EXPECTED_SQL = """
 SELECT * FROM raw_ratings WHERE timestamp >= 946684800 AND timestamp < 1136073600
 """
 

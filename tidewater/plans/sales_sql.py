@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the sales flow."""
+"""Expected-result SQL (DuckDB dialect) for the sales flow."""
 
-from tidewater.plans.currency_sql import LOAD_RATES_REF_SQL
+from tidewater.plans.currency_sql import LOAD_RATES_EXPECTED_SQL
 
 _WS = r"E' \t\n\r\f\x0B'"
 _FOLDER = r"regexp_extract(file_path, '([^/]+)/[^/]*$', 1)"
@@ -36,7 +36,7 @@ FROM t
 
 _COLS = "sale_id, product_id, sale_ts, qty, amount_src, currency_src"
 
-STAGE_SALES_DAY_REF_SQL = f"""
+STAGE_SALES_DAY_EXPECTED_SQL = f"""
 SELECT {_COLS} FROM ({PARSED_LINES_SQL})
 WHERE reason IS NULL AND proc_date = DATE '2025-10-15'
 QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY arrived_at DESC, line_no DESC, file_path DESC) = 1
@@ -49,7 +49,7 @@ WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY arrived_at DESC, line_no DESC, file_path DESC) = 1
 """
 
-TRIAGE_LANDING_REF_SQL = rf"""
+TRIAGE_LANDING_EXPECTED_SQL = rf"""
 SELECT f.file_path,
   CASE WHEN regexp_full_match({_FOLDER}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({_FOLDER} AS DATE) END
     AS proc_date,
@@ -59,26 +59,26 @@ FROM landing_files f LEFT JOIN (SELECT file_path, count(*) AS n FROM landing_sal
 WHERE ends_with(f.file_path, '.csv')
 """
 
-LANDING_PROC_DATES_REF_SQL = rf"""
+LANDING_PROC_DATES_EXPECTED_SQL = rf"""
 SELECT file_path, d AS proc_date, CAST(date_diff('day', d, CAST(arrived_at AS DATE)) AS INTEGER) AS lag_days
 FROM (SELECT *, CASE WHEN regexp_full_match({_FOLDER}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                      THEN try_cast({_FOLDER} AS DATE) END AS d FROM landing_files)
 """
 
-STAGING_ERRORS_REF_SQL = f"""
+STAGING_ERRORS_EXPECTED_SQL = f"""
 SELECT file_path, line_no, proc_date, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
 UNION ALL
-SELECT file_path, CAST(NULL AS INTEGER), proc_date, 'empty_file' FROM ({TRIAGE_LANDING_REF_SQL}) WHERE n_rows = 0
+SELECT file_path, CAST(NULL AS INTEGER), proc_date, 'empty_file' FROM ({TRIAGE_LANDING_EXPECTED_SQL}) WHERE n_rows = 0
 """
 
-SALES_KEY_VIOLATIONS_REF_SQL = f"""
+SALES_KEY_VIOLATIONS_EXPECTED_SQL = f"""
 SELECT sale_id, count(*) AS n_lines,
        count(DISTINCT (product_id, sale_ts, qty, amount_src, currency_src)) AS n_versions,
        count(DISTINCT proc_date) AS n_days
 FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL GROUP BY sale_id HAVING count(*) > 1
 """
 
-MOVED_SALES_REF_SQL = f"""
+MOVED_SALES_EXPECTED_SQL = f"""
 SELECT sale_id,
   arg_min(CAST(sale_ts AS DATE), (arrived_at, line_no, file_path)) AS first_day,
   arg_max(CAST(sale_ts AS DATE), (arrived_at, line_no, file_path)) AS final_day,
@@ -87,7 +87,7 @@ FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL GROUP BY sale_id
 HAVING count(DISTINCT CAST(sale_ts AS DATE)) > 1
 """
 
-REPUBLISH_LATE_DAYS_REF_SQL = rf"""
+REPUBLISH_LATE_DAYS_EXPECTED_SQL = rf"""
 WITH f AS (SELECT file_path, try_cast({_FOLDER} AS DATE) AS d,
                   arrived_at >= CAST(try_cast({_FOLDER} AS DATE) + 1 AS TIMESTAMPTZ) + INTERVAL 6 HOUR AS late
            FROM landing_files WHERE ends_with(file_path, '.csv')),
@@ -101,23 +101,23 @@ SELECT l.proc_date, l.n_late_files,
 FROM late l
 """
 
-QC_COUNTS_REF_SQL = f"""
-SELECT 'stg_rows' AS metric, count(*) AS value FROM ({STAGE_SALES_DAY_REF_SQL})
+QC_COUNTS_EXPECTED_SQL = f"""
+SELECT 'stg_rows' AS metric, count(*) AS value FROM ({STAGE_SALES_DAY_EXPECTED_SQL})
 UNION ALL
 SELECT 'fact_rows', count(*) FROM fact_sales_prior WHERE CAST(sale_ts AS DATE) = DATE '2025-10-15'
 """
 
-QC_COUNTS_WIDE_REF_SQL = f"""
-SELECT (SELECT count(*) FROM ({STAGE_SALES_DAY_REF_SQL})) AS stg_rows,
+QC_COUNTS_WIDE_EXPECTED_SQL = f"""
+SELECT (SELECT count(*) FROM ({STAGE_SALES_DAY_EXPECTED_SQL})) AS stg_rows,
        (SELECT count(*) FROM fact_sales_prior WHERE CAST(sale_ts AS DATE) = DATE '2025-10-15') AS fact_rows
 """
 
-QC_MISSING_IN_FACT_REF_SQL = f"""
-SELECT 'missing_in_fact' AS issue, s.* FROM ({STAGE_SALES_DAY_REF_SQL}) s
+QC_MISSING_IN_FACT_EXPECTED_SQL = f"""
+SELECT 'missing_in_fact' AS issue, s.* FROM ({STAGE_SALES_DAY_EXPECTED_SQL}) s
 WHERE NOT EXISTS (SELECT 1 FROM fact_sales_prior f WHERE f.sale_id = s.sale_id)
 """
 
-QC_NULL_AMOUNT_USD_REF_SQL = """
+QC_NULL_AMOUNT_USD_EXPECTED_SQL = """
 SELECT 'null_amount_usd' AS issue, * FROM fact_sales_prior
 WHERE CAST(sale_ts AS DATE) = DATE '2025-10-15' AND amount_usd IS NULL
 """
@@ -126,7 +126,7 @@ _CENTS = "CAST(sign(amount_src) * ((micro + 5000) // 10000) / 100 AS DECIMAL(18,
 
 # Source rows (relation `src`) converted with USD-based quotes.
 _USD_CONVERTED = f"""
-r AS (SELECT * FROM ({LOAD_RATES_REF_SQL}) WHERE src_currency = 'USD'),
+r AS (SELECT * FROM ({LOAD_RATES_EXPECTED_SQL}) WHERE src_currency = 'USD'),
 cv AS (SELECT s.*, CAST(CAST(abs(s.amount_src) AS DECIMAL(38,2)) * 100 AS HUGEINT) AS a,
               CAST(CAST(r.rate AS DECIMAL(38,8)) * 100000000 AS HUGEINT) AS d
        FROM src s LEFT JOIN r ON r.rate_date = CAST(s.sale_ts AS DATE) AND r.dst_currency = s.currency_src),
@@ -137,7 +137,7 @@ conv AS (SELECT {_COLS},
 
 # Source rows (relation `src`) converted with EUR-based quotes.
 _EUR_CONVERTED = f"""
-r AS (SELECT * FROM ({LOAD_RATES_REF_SQL}) WHERE src_currency = 'EUR'),
+r AS (SELECT * FROM ({LOAD_RATES_EXPECTED_SQL}) WHERE src_currency = 'EUR'),
 e AS (SELECT rate_date, rate FROM r WHERE dst_currency = 'USD'),
 cv AS (SELECT s.*, CAST(CAST(abs(s.amount_src) AS DECIMAL(38,2)) * 100 AS HUGEINT) AS a,
               CAST(CAST(x.rate AS DECIMAL(38,8)) * 100000000 AS HUGEINT) AS xr,
@@ -159,17 +159,17 @@ SELECT * FROM fact_sales_prior WHERE sale_id NOT IN (SELECT sale_id FROM conv)
 UNION ALL SELECT * FROM conv
 """
 
-PUBLISH_SALES_DAY_REF_SQL = f"""
-WITH src AS ({STAGE_SALES_DAY_REF_SQL}), {_USD_CONVERTED}
+PUBLISH_SALES_DAY_EXPECTED_SQL = f"""
+WITH src AS ({STAGE_SALES_DAY_EXPECTED_SQL}), {_USD_CONVERTED}
 {_MERGED}
 """
 
-PUBLISH_SALES_DAY_EUR_REF_SQL = f"""
-WITH src AS ({STAGE_SALES_DAY_REF_SQL}), {_EUR_CONVERTED}
+PUBLISH_SALES_DAY_EUR_EXPECTED_SQL = f"""
+WITH src AS ({STAGE_SALES_DAY_EXPECTED_SQL}), {_EUR_CONVERTED}
 {_MERGED}
 """
 
-UPSERT_FACT_SALES_REF_SQL = f"""
+UPSERT_FACT_SALES_EXPECTED_SQL = f"""
 WITH src AS ({LATEST_VERSIONS_SQL}), {_USD_CONVERTED}
 {_MERGED}
 """
@@ -177,20 +177,20 @@ WITH src AS ({LATEST_VERSIONS_SQL}), {_USD_CONVERTED}
 _PARTS = """, CAST(year(sale_ts) AS INTEGER) AS year, CAST(month(sale_ts) AS INTEGER) AS month,
        CAST(day(sale_ts) AS INTEGER) AS day"""
 
-EXPORT_SALES_BY_DAY_REF_SQL = f"""
+EXPORT_SALES_BY_DAY_EXPECTED_SQL = f"""
 SELECT *{_PARTS} FROM fact_sales_prior WHERE CAST(sale_ts AS DATE) = DATE '2025-10-15'
 """
 
-RUN_SALES_DAY_REF_SQL = f"""
-SELECT *{_PARTS} FROM ({PUBLISH_SALES_DAY_REF_SQL}) WHERE CAST(sale_ts AS DATE) = DATE '2025-10-15'
+RUN_SALES_DAY_EXPECTED_SQL = f"""
+SELECT *{_PARTS} FROM ({PUBLISH_SALES_DAY_EXPECTED_SQL}) WHERE CAST(sale_ts AS DATE) = DATE '2025-10-15'
 """
 
-SALES_BACKFILL_REF_SQL = f"""
-SELECT *{_PARTS} FROM ({UPSERT_FACT_SALES_REF_SQL})
+SALES_BACKFILL_EXPECTED_SQL = f"""
+SELECT *{_PARTS} FROM ({UPSERT_FACT_SALES_EXPECTED_SQL})
 WHERE CAST(sale_ts AS DATE) BETWEEN DATE '2025-09-01' AND DATE '2025-11-29'
 """
 
-LANDING_LATENESS_REF_SQL = rf"""
+LANDING_LATENESS_EXPECTED_SQL = rf"""
 WITH f AS (SELECT try_cast({_FOLDER} AS DATE) AS proc_date, arrived_at,
                   CAST(try_cast({_FOLDER} AS DATE) + 1 AS TIMESTAMPTZ) AS day_end
            FROM landing_files WHERE ends_with(file_path, '.csv'))
