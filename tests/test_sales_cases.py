@@ -1,6 +1,7 @@
 """Edge cases of the daily sales job on small made-up landings."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from tidewater.plans import currency, sales
@@ -120,3 +121,29 @@ def test_late_file_joins_its_day_and_export_is_replaced(spark, tmp_path):
     assert (rows[1].year, rows[1].month, rows[1].day) == (2025, 10, 7)
     audit = spark.read.parquet(lake.audit)
     assert audit.count() == 10
+
+
+def _files_by_day(path):
+    out = {}
+    for entry in sorted(os.listdir(path)):
+        if entry.startswith(sales.PARTITION + "="):
+            out[entry] = sorted(f for f in os.listdir(os.path.join(path, entry)) if f.endswith(".parquet"))
+    return out
+
+
+def test_rerun_leaves_other_days_untouched(spark, tmp_path):
+    root = str(tmp_path)
+    lake = sales.SalesLake(root)
+    other_days = [
+        (100 + i, 1, dt.datetime(2025, 10, 1 + i, 12), 1, Decimal("1.00"), "USD", Decimal("1.00")) for i in range(4)
+    ]
+    sales.init_fact(spark, lake, _fact_rows(spark, other_days))
+    payloads = spark.createDataFrame([(D, PAYLOAD, dt.datetime(2025, 10, 8))], "proc_date date, payload string, fetched_at timestamp")
+    files, lines = _files(spark, BASE_FILES), _lines(spark, BASE_LINES)
+    sales.sales_day_job(spark, root, files, lines, payloads, D)
+    before = _files_by_day(lake.fact)
+    sales.sales_day_job(spark, root, files, lines, payloads, D)
+    after = _files_by_day(lake.fact)
+    day = f"{sales.PARTITION}={D.isoformat()}"
+    assert {k: v for k, v in before.items() if k != day} == {k: v for k, v in after.items() if k != day}
+    assert set(before) == set(after) and day in after
