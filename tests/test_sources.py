@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tidewater.plans import orders, sales
+from tidewater.plans import orders, ratings, sales
 from tidewater.sources import read_landing_files, read_landing_lines, read_legacy, write_csv
 
 HEADER = "sale_id,product_id,sale_ts,qty,amount_src,currency_src\n"
@@ -53,3 +53,19 @@ def test_curate_csv_reads_by_header(spark, tmp_path):
     (tmp_path / "raw" / "o.csv").write_text("Amount,OrderID,CustomerID,OrderDate\n 10.005 ,7,C1,2024-01-31\n")
     out = orders.curate_csv(spark, str(tmp_path / "raw"), str(tmp_path / "cur"), "orders").collect()
     assert [(r.OrderID, r.CustomerID, str(r.Amount)) for r in out] == [(7, "C1", "10.01")]
+
+
+def test_medallion_reads_legacy_double_colon_files(spark, tmp_path):
+    # made-up legacy files: 60 ratings of movie 1 and one of movie 2, plus a movie list
+    raw = tmp_path / "raw"
+    (raw / "ratings").mkdir(parents=True)
+    (raw / "movies").mkdir()
+    lines = [f"{u}::1::4.0::1000000000" for u in range(60)] + ["7::2::3.5::1000000000"]
+    (raw / "ratings" / "ratings.dat").write_text("\n".join(lines) + "\n", encoding="latin-1")
+    (raw / "movies" / "movies.dat").write_bytes('1::"Café" (1999)::Drama|War\n2::Other::Comedy\n'.encode("latin-1"))
+    top = ratings.medallion_job(
+        spark, str(raw), str(tmp_path / "lake"), ratings_delimiter="::", movies_delimiter="::"
+    ).collect()
+    assert [(r.decade, r.rank, r.movieId, r.title, r.n_ratings) for r in top] == [(2000, 1, 1, '"Café" (1999)', 60)]
+    genres = {r.genre: r.n_ratings for r in spark.read.parquet(str(tmp_path / "lake" / "gold" / "avg_rating_per_genre")).collect()}
+    assert genres == {"Drama": 60, "War": 60, "Comedy": 1}
