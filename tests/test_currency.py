@@ -87,3 +87,16 @@ def test_reload_replaces_slices_and_bad_payload_changes_nothing(spark, tmp_path)
     empty = [(dt.date(2025, 10, 7), '{"date": "2025-10-07", "base": "EUR", "rates": {}}', 30)]
     rates = currency.load_rates(spark, _payloads(spark, empty), root)
     assert rates.where("src_currency = 'EUR'").count() == 0 and rates.count() == 1
+
+
+def test_loading_in_two_calls_equals_one(spark, data_root, tmp_path):
+    folder = tables_dir(data_root, "odd")
+    payloads = spark.read.parquet(f"{folder}/fx_payloads.parquet")
+    cut = payloads.selectExpr("percentile_approx(fetched_at, 0.5) AS t").first().t
+    once = currency.load_rates(spark, payloads, str(tmp_path / "once"))
+    currency.load_rates(spark, payloads.where(payloads.fetched_at < cut), str(tmp_path / "twice"))
+    twice = currency.load_rates(spark, payloads.where(payloads.fetched_at >= cut), str(tmp_path / "twice"))
+    assert sorted(tuple(r) for r in once.collect()) == sorted(tuple(r) for r in twice.collect())
+    rejected_once = currency.read_rejected(spark, str(tmp_path / "once" / "dw" / "rejected_rate_payloads"))
+    rejected_twice = currency.read_rejected(spark, str(tmp_path / "twice" / "dw" / "rejected_rate_payloads"))
+    assert sorted(tuple(r) for r in rejected_once.collect()) == sorted(tuple(r) for r in rejected_twice.collect())
