@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.session import list_names, path_exists, scratch, shared_dir
@@ -174,18 +175,26 @@ def replace_partitions(
     partitions alone. Partitions not in ``touched`` are never rewritten.
     """
     touched = {str(v) for v in touched}
+    existing = _partition_values(spark, path, partition_col) & touched
     with scratch(spark, "partitions") as tmp:
         if reads_target:
             rebalanced(rows, partition_col).write.partitionBy(partition_col).parquet(tmp)
             rows = spark.read.schema(rows.schema).parquet(tmp).select(*rows.columns)
             filled = _partition_values(spark, tmp, partition_col)
-        else:
+            if filled - touched:
+                raise ValueError(f"rows fall outside the touched partitions: {sorted(filled - touched)[:5]}")
+        elif existing:
             filled = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
-        unexpected = filled - touched
-        if unexpected:
-            raise ValueError(f"rows fall outside the touched partitions: {sorted(unexpected)[:5]}")
-        existing = _partition_values(spark, path, partition_col)
-        if filled:
+            if filled - touched:
+                raise ValueError(f"rows fall outside the touched partitions: {sorted(filled - touched)[:5]}")
+        else:
+            # Nothing to empty afterwards, so the written values need not be
+            # known; a row outside the touched partitions fails the write.
+            inside = F.col(partition_col).cast("string").isin(sorted(touched))
+            outside = F.raise_error(F.lit("row outside the touched partitions"))
+            rows = rows.where(F.when(inside, F.lit(True)).otherwise(outside))
+            filled = None
+        if filled is None or filled:
             (
                 rebalanced(rows, partition_col)
                 .write.mode("overwrite")
@@ -194,7 +203,7 @@ def replace_partitions(
                 .parquet(path)
             )
         empty = rows.drop(partition_col).limit(0)
-        for value in sorted((touched - filled) & existing):
+        for value in sorted(existing - (filled or set())):
             empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
         if not path_exists(spark, path):
             rows.limit(0).write.partitionBy(partition_col).parquet(path)
