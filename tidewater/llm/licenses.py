@@ -1,23 +1,24 @@
 """Scan documents for license notices, with Spark's own functions only.
 
 Texts become shingles of five words. Overlapping windows of shingles are reduced
-to one MinHash value per band and looked up among those of the notices. All
-windows of a notice are known, so a verbatim copy is always retrieved, and an
-edited window of similarity J with a probability of 1 - (1 - J)**4, which is
-0.998 at 0.8. What is retrieved counts only if the text near the hit contains
-enough of the notice's shingles.
+to one MinHash value per band and looked up among those of the notices. A
+document's windows begin at every second shingle and a notice's at every one, so
+a verbatim copy is always retrieved; of an edited copy, each window of
+similarity J is found with a probability of 1 - (1 - J)**4. What is retrieved
+counts only if the text near the hit contains enough of the notice's shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: Shingles in a window; a notice is indexed under the largest that it fills.
-WINDOWS = (1, 4)
+#: Shingles in a window, and the distance between a document's windows.
+WINDOW = 2
 #: One random value per band. The order of ``shingle XOR value`` is the band's permutation.
 BANDS = (0x1B873593CC9E2D51, -0x61C8864680B583EB, 0x2545F4914F6CDD1D, -0x3B4D2A1B5C6F7E19)
 CONTAINMENT = 0.8
@@ -63,7 +64,8 @@ def _band(window: Column, band: int) -> Column:
 
 def _notice_bands(notices: DataFrame) -> DataFrame:
     """``window, band, key, notice`` for every window of every notice."""
-    size = F.when(F.size("shingles") >= WINDOWS[1], WINDOWS[1]).otherwise(WINDOWS[0])
+    # in a shorter copy, no window might begin where the copy does
+    size = F.when(F.size("shingles") > WINDOW, WINDOW).otherwise(1)
     windows = notices.withColumn("window", size).select(
         "notice", "window", "shingles", F.explode(F.sequence(F.lit(1), F.size("shingles") - F.col("window") + 1)).alias("at")
     )
@@ -87,28 +89,29 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
     keys: dict[tuple[int, int], list[int]] = {}
     for row in bands.collect():  # a few hundred values, set by the notices alone
         keys.setdefault((row.window, row.band), []).append(row.key)
-    reach = max(len(text.split()) for _, text in notices) + WINDOWS[-1]
+    reach = max(len(text.split()) for _, text in notices) + WINDOW
+
+    def in_window(values: list[Column], window: int) -> Column:
+        bands = [n for n in range(len(BANDS)) if (window, n) in keys]
+        mins = [F.least(*(v.bitwiseXOR(F.lit(BANDS[n])) for v in values)) if window > 1 else values[0].bitwiseXOR(F.lit(BANDS[n])) for n in bands]
+        return reduce(Column.__or__, (m.isin(keys[window, n]) for m, n in zip(mins, bands)), F.lit(False))
 
     def hits(s: Column) -> Column:
         """Where a window agrees with a notice in some band, with the shingles around."""
-
-        def agrees(i: Column) -> Column:
-            found = F.lit(False)
-            for (window, band), values in keys.items():
-                if window > 1 or band == 0:  # a single shingle agrees in all bands or in none
-                    found = found | _band(F.slice(s, i, window), BANDS[band]).isin(values)
-            return found
-
-        places = F.filter(F.sequence(F.lit(1), F.size(s)), agrees)
+        # a single shingle agrees in all bands or in none
+        alone = F.transform(s, lambda x, i: F.when(x.bitwiseXOR(F.lit(BANDS[0])).isin(keys.get((1, 0), [])), i + 1))
+        firsts, seconds = F.filter(s, lambda x, i: i % WINDOW == 0), F.filter(s, lambda x, i: i % WINDOW == 1)
+        agree = F.zip_with(firsts, seconds, lambda x, y: in_window([x, y], WINDOW))
+        windows = F.transform(agree, lambda found, i: F.when(found, i * WINDOW + 1))
         first = lambda i: F.greatest(F.lit(1), i - reach)
         place = lambda i: F.struct(i.alias("at"), first(i).alias("first"), F.slice(s, first(i), 2 * reach).alias("around"))
-        return F.when(F.size(s) > 0, F.transform(places, place))
+        return F.transform(F.array_distinct(F.array_compact(F.concat(alone, windows))), place)
 
     found = docs.select("doc_id", F.explode(_once(shingles(F.col("text")), hits)).alias("hit")).select("doc_id", "hit.*")
     own = F.array(
         *(
             F.struct(F.lit(w).alias("window"), F.lit(n).alias("band"), _band(F.slice("around", F.col("at") - F.col("first") + 1, w), b).alias("key"))
-            for w in WINDOWS
+            for w in (1, WINDOW)
             for n, b in enumerate(BANDS)
         )
     )
