@@ -79,6 +79,10 @@ def flatten_rate_payloads(payloads: DataFrame) -> DataFrame:
     """
     v = _variant()
     rates = F.try_variant_get(v, "$.rates", "map<string,variant>")
+    kind = F.schema_of_variant("_value")
+    is_number = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
+    member = F.concat(F.lit(r'"\Q'), F.col("currency_text"), F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    written = F.call_function("regexp_extract", F.col("payload"), member, F.lit(1))
     return (
         payloads.where(_is_object(v))
         .select(
@@ -86,11 +90,13 @@ def flatten_rate_payloads(payloads: DataFrame) -> DataFrame:
             "fetched_at",
             F.try_variant_get(v, "$.date", "string").alias("date_text"),
             F.try_variant_get(v, "$.base", "string").alias("base_text"),
+            "payload",
             F.explode(rates).alias("currency_text", "_value"),
         )
         .select(
             "proc_date", "fetched_at", "date_text", "base_text", "currency_text",
-            F.to_json(F.col("_value")).alias("rate_text"),
+            # a variant forgets how a number was written, so its text is taken from the payload
+            F.coalesce(F.when(is_number, F.nullif(written, F.lit(""))), F.to_json("_value")).alias("rate_text"),
         )
     )
 
@@ -171,7 +177,9 @@ def load_rates(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame
 
     rejected = rejected_rate_payloads(validated)
     seen = payloads.select("fetched_at", "payload")
-    earlier = read_rejected(spark, rejected_path).join(seen, ["fetched_at", "payload"], "left_anti")
+    rejected_before = read_rejected(spark, rejected_path)
+    same = [rejected_before[c].eqNullSafe(seen[c]) for c in ("fetched_at", "payload")]  # a payload may be NULL
+    earlier = rejected_before.join(seen, same, "left_anti")
     replace_rows(spark, earlier.unionByName(rejected), rejected_path)
     register_table(spark, REJECTED_TABLE, rejected_path, columns_ddl=REJECTED_DDL)
 

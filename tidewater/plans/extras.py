@@ -90,5 +90,5 @@ def run_gold_sales_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = read_source_table(spark, tables_dir, "fx_payloads")
     prior = read_source_table(spark, tables_dir, "fact_sales_prior")
     sales.backfill_job(spark, root, files, lines, payloads, sales.FIRST_DAY, sales.LAST_DAY, history=prior)
-    view = publish_export_view(spark, sales.SalesLake(root).export)
+    view = publish_export_view(spark, sales.SalesLake(root).export, f"{EXPORT_VIEW}_{root.rsplit('-', 1)[-1]}")
     return view.select(*sales.FACT_COLUMNS, *[F.col(c).cast("int") for c in sales.EXPORT_PARTS])

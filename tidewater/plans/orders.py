@@ -29,10 +29,7 @@ TOTAL_TYPE = "decimal(38,2)"
 CUSTOMERS_DDL = "CustomerID string, Name string, Country string"
 ORDERS_DDL = "OrderID bigint, CustomerID string, OrderDate date, Amount decimal(10,2)"
 
-CUSTOMERS_TABLE = "curated.customers"
-ORDERS_TABLE = "curated.orders"
-SALES_PER_CUSTOMER_VIEW = "gold.sales_per_customer"
-SALES_PER_COUNTRY_VIEW = "gold.sales_per_country"
+CURATED_DATABASE, GOLD_DATABASE = "curated", "gold"
 
 # Gold views as published in the catalog. Orders are summed per customer id
 # first, so the join never meets a hot id in full.
@@ -139,7 +136,9 @@ def orders_grand_total(orders: DataFrame) -> DataFrame:
 def orphan_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders whose customer id matches no customer (NULL ids included)."""
     known = customers.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct()
-    return orders.join(known, "CustomerID", "left_anti").select(*orders.columns)
+    # NULL ids match nothing, so they needn't meet in one task of the join
+    named = orders.where(F.col("CustomerID").isNotNull()).join(known, "CustomerID", "left_anti").select(*orders.columns)
+    return named.unionByName(orders.where(F.col("CustomerID").isNull()))
 
 
 def customer_key_violations(customers: DataFrame) -> DataFrame:
@@ -172,9 +171,14 @@ def curate_csv(spark: SparkSession, src: str, dst: str, kind: str) -> DataFrame:
     return spark.read.parquet(dst)
 
 
-def orders_lake_job(spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str) -> DataFrame:
+def orders_lake_job(
+    spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, root: str,
+    curated: str = CURATED_DATABASE, gold: str = GOLD_DATABASE,
+) -> DataFrame:
     """The whole orders job; returns the reconciliation row.
 
+    Each lake needs catalog databases ``curated`` and ``gold`` of its own.
+
     Writes curated Parquet tables under ``root``, names them with declared
     columns, publishes both gold views and reconciles. Rerunning with the
     same input leaves the same tables and views.
@@ -183,13 +187,13 @@ def orders_lake_job(spark: SparkSession, raw_customers: DataFrame, raw_orders: D
     customers_path, orders_path = f"{root}/curated/customers", f"{root}/curated/orders"
     write_table(curate_customers(raw_customers), customers_path)
     write_table(curate_orders(raw_orders), orders_path)
-    register_table(spark, CUSTOMERS_TABLE, customers_path, columns_ddl=CUSTOMERS_DDL)
-    register_table(spark, ORDERS_TABLE, orders_path, columns_ddl=ORDERS_DDL)
-    names = {"customers": CUSTOMERS_TABLE, "orders": ORDERS_TABLE}
-    publish_view(spark, SALES_PER_CUSTOMER_VIEW, SALES_PER_CUSTOMER_SQL.format(**names))
-    publish_view(spark, SALES_PER_COUNTRY_VIEW, SALES_PER_COUNTRY_SQL.format(**names))
+    names = {"customers": f"{curated}.customers", "orders": f"{curated}.orders"}
+    register_table(spark, names["customers"], customers_path, columns_ddl=CUSTOMERS_DDL)
+    register_table(spark, names["orders"], orders_path, columns_ddl=ORDERS_DDL)
+    publish_view(spark, f"{gold}.sales_per_customer", SALES_PER_CUSTOMER_SQL.format(**names))
+    publish_view(spark, f"{gold}.sales_per_country", SALES_PER_COUNTRY_SQL.format(**names))
     return reconcile_totals(
-        spark.read.parquet(orders_path), spark.table(SALES_PER_CUSTOMER_VIEW), spark.table(SALES_PER_COUNTRY_VIEW)
+        spark.read.parquet(orders_path), spark.table(f"{gold}.sales_per_customer"), spark.table(f"{gold}.sales_per_country")
     )
 
 
@@ -206,40 +210,50 @@ def _curated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
     return curate_customers(customers), curate_orders(orders)
 
 
+def _lake_databases(root: str) -> tuple[str, str]:
+    """Names that no other lake of the session uses."""
+    run = root.rsplit("-", 1)[-1]
+    return f"{CURATED_DATABASE}_{run}", f"{GOLD_DATABASE}_{run}"
+
+
 def _lake(spark: SparkSession, tables_dir: str) -> str:
+    """Run the orders job over a fresh lake; returns its gold database."""
     root = new_work_dir(spark, "orders")
-    orders_lake_job(spark, *_raw(spark, tables_dir), root)
-    return root
+    curated, gold = _lake_databases(root)
+    orders_lake_job(spark, *_raw(spark, tables_dir), root, curated, gold)
+    return gold
+
+
+def _written(spark: SparkSession, curated: DataFrame, label: str) -> DataFrame:
+    path = new_work_dir(spark, label)
+    write_table(curated, path)
+    return spark.read.parquet(path)
 
 
 def run_curate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated customers as written and named by the orders job."""
-    root = _lake(spark, tables_dir)
-    return spark.read.parquet(f"{root}/curated/customers")
+    """Curated customers as the orders job writes them."""
+    return _written(spark, curate_customers(_raw(spark, tables_dir)[0]), "customers")
 
 
 def run_curate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated orders as written and named by the orders job."""
-    root = _lake(spark, tables_dir)
-    return spark.read.parquet(f"{root}/curated/orders")
+    """Curated orders as the orders job writes them."""
+    return _written(spark, curate_orders(_raw(spark, tables_dir)[1]), "orders")
 
 
 def run_sales_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published customer view after an orders job."""
-    _lake(spark, tables_dir)
-    return spark.table(SALES_PER_CUSTOMER_VIEW)
+    return spark.table(f"{_lake(spark, tables_dir)}.sales_per_customer")
 
 
 def run_sales_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published country view after an orders job."""
-    _lake(spark, tables_dir)
-    return spark.table(SALES_PER_COUNTRY_VIEW)
+    return spark.table(f"{_lake(spark, tables_dir)}.sales_per_country")
 
 
 def run_orders_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole orders job over a fresh lake; the reconciliation row."""
-    customers, orders = _raw(spark, tables_dir)
-    return orders_lake_job(spark, customers, orders, new_work_dir(spark, "orders"))
+    root = new_work_dir(spark, "orders")
+    return orders_lake_job(spark, *_raw(spark, tables_dir), root, *_lake_databases(root))
 
 
 def run_reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,13 +262,11 @@ def run_reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_countries_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _lake(spark, tables_dir)
-    return top_countries_by_sales(spark.table(SALES_PER_COUNTRY_VIEW))
+    return top_countries_by_sales(spark.table(f"{_lake(spark, tables_dir)}.sales_per_country"))
 
 
 def run_top_customers_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _lake(spark, tables_dir)
-    return top_customers_by_sales(spark.table(SALES_PER_CUSTOMER_VIEW))
+    return top_customers_by_sales(spark.table(f"{_lake(spark, tables_dir)}.sales_per_customer"))
 
 
 def run_orders_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:

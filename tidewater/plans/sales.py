@@ -112,16 +112,15 @@ def landing_proc_dates(files: DataFrame) -> DataFrame:
 def _for_days(df: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
     """Rows of files in the folders of ``days`` (all when None).
 
-    The ``/<day>/`` substring test reaches the Parquet scan; the exact
-    folder test follows.
+    For a single day a substring test reaches the Parquet scan; the exact folder
+    test is one set lookup, however many days there are.
     """
     if days is None:
         return df
     texts = [d.isoformat() for d in days]
-    pushed = F.lit(False)
-    for text in texts:
-        pushed = pushed | F.col("file_path").contains(f"/{text}/")
-    return df.where(pushed).where(folder_name(F.col("file_path")).isin(texts))
+    if len(texts) == 1:
+        df = df.where(F.col("file_path").contains(f"/{texts[0]}/"))
+    return df.where(folder_name(F.col("file_path")).isin(texts))
 
 
 def triage_landing(files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
@@ -143,7 +142,8 @@ def parse_lines(files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | No
     """Typed values of every line of landed ``.csv`` files, with its verdict.
 
     Adds ``proc_date`` (the folder's day), ``arrived_at`` of the file and
-    ``reason``: 'bad_value', 'off_date' or NULL for a valid line.
+    ``reason``: 'bad_value', 'off_date' or NULL for a valid line. In a folder
+    that names no day every line is off date.
     """
     csv = _for_days(files, days).where(is_csv(F.col("file_path"))).select("file_path", "arrived_at")
     raw = _for_days(lines, days).join(csv, "file_path")
@@ -162,7 +162,7 @@ def parse_lines(files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | No
     any_null = F.lit(False)
     for c in STAGING_COLUMNS:
         any_null = any_null | F.col(c).isNull()
-    reason = F.when(any_null, "bad_value").when(F.to_date("sale_ts") != F.col("proc_date"), "off_date")
+    reason = F.when(any_null, "bad_value").when(~F.to_date("sale_ts").eqNullSafe(F.col("proc_date")), "off_date")
     return typed.withColumn("reason", reason)
 
 
@@ -315,8 +315,12 @@ def qc_null_amount_usd(fact: DataFrame, day: dt.date) -> DataFrame:
 # ------------------------------------------------------------ lake steps
 
 
-def read_fact(spark: SparkSession, lake: SalesLake) -> DataFrame:
-    return spark.read.schema(f"{FACT_DDL}, {PARTITION} date").parquet(lake.fact).select(*FACT_COLUMNS)
+def read_fact(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The fact table, or only the partitions of some days."""
+    df = spark.read.schema(f"{FACT_DDL}, {PARTITION} date").parquet(lake.fact)
+    if days is not None:
+        df = df.where(F.col(PARTITION).isin(list(days)))
+    return df.select(*FACT_COLUMNS)
 
 
 def read_staging(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date] | None = None) -> DataFrame:
@@ -337,12 +341,16 @@ def read_export(spark: SparkSession, lake: SalesLake) -> DataFrame:
 
 
 def init_fact(spark: SparkSession, lake: SalesLake, history: DataFrame) -> bool:
-    """Load published history into an absent fact table; returns True if loaded."""
-    if list_names(spark, lake.fact):
+    """Load published history into an absent fact table; returns True if loaded.
+
+    A folder without the mark of a finished write is left from a broken first
+    load, which is done again.
+    """
+    if "_SUCCESS" in list_names(spark, lake.fact):
         return False
     rows = history.select(*FACT_COLUMNS).withColumn(PARTITION, F.to_date("sale_ts"))
     assert_constraints(rows, ["sale_id"], [c for c in STAGING_COLUMNS], table=FACT_TABLE)
-    rebalanced(rows, PARTITION).write.partitionBy(PARTITION).parquet(lake.fact)
+    rebalanced(rows, PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(lake.fact)
     register_table(spark, FACT_TABLE, lake.fact, columns_ddl=f"{FACT_DDL}, {PARTITION} date", partition_by=[PARTITION])
     return True
 
@@ -385,6 +393,17 @@ def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: D
     return read_staging(spark, lake, days)
 
 
+def latest_of_days(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date]) -> DataFrame:
+    """Latest version, over all staged days, of every sale landed on ``days``.
+
+    Publishing these makes the order of runs irrelevant: an old day that runs
+    again can't bring back a version that a later day has replaced.
+    """
+    versions = read_versions(spark, lake)
+    sales = versions.where(F.col("proc_date").isin(list(days))).select("sale_id").distinct()
+    return latest_versions(versions.join(sales, "sale_id", "left_semi"), per_day=False)
+
+
 def publish(spark: SparkSession, lake: SalesLake, source: DataFrame, rates_base: str) -> list:
     """Convert staged rows to USD and merge them into the fact table.
 
@@ -411,7 +430,8 @@ def export_days(spark: SparkSession, lake: SalesLake, days) -> None:
     days = sorted(set(days))
     if not days:
         return
-    rows = read_fact(spark, lake).withColumn(PARTITION, F.to_date("sale_ts")).where(F.col(PARTITION).isin(days))
+    rows = read_fact(spark, lake, days)
+    filled = {r.day for r in rows.select(F.to_date("sale_ts").alias("day")).distinct().collect()}
     parts = rows.select(
         *FACT_COLUMNS,
         F.date_format("sale_ts", "yyyy").alias("year"),
@@ -426,7 +446,6 @@ def export_days(spark: SparkSession, lake: SalesLake, days) -> None:
         .parquet(lake.export)
     )
     empty = spark.createDataFrame([], FACT_DDL)
-    filled = {d for d in days if path_exists(spark, _export_dir(lake, d)) and _has_data(spark, _export_dir(lake, d))}
     for day in days:
         if day not in filled and path_exists(spark, _export_dir(lake, day)):
             empty.write.mode("overwrite").parquet(_export_dir(lake, day))
@@ -434,13 +453,9 @@ def export_days(spark: SparkSession, lake: SalesLake, days) -> None:
         empty.write.parquet(lake.export)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    return any(name.startswith("part-") for name in list_names(spark, path))
-
-
 def export_day(spark: SparkSession, lake: SalesLake, day: dt.date) -> None:
     """Replace one day's export folder with that day's fact rows (empty if none)."""
-    rows = read_fact(spark, lake).where(on_day("sale_ts", day))
+    rows = read_fact(spark, lake, [day])
     rows.write.mode("overwrite").parquet(_export_dir(lake, day))
 
 
@@ -476,8 +491,8 @@ def sales_day_job(
     """The whole daily job for one processing day; safe to rerun.
 
     Triage the day's files, load all rate payloads, stage the day, convert
-    and merge it into the fact table, export the day. Each step writes its
-    own tables, and a failing step raises before later tables are touched.
+    and merge the latest versions of its sales into the fact table, export the
+    day and every other day that changed. Each step writes its own tables, and a failing step raises before later tables are touched.
     Appends one audit row per step. Returns the day's export.
     """
     use_utc(spark)
@@ -489,8 +504,10 @@ def sales_day_job(
     log.run("triage", lambda: write_manifest(spark, lake, files, lines, [day]), lambda df: df.count())
     log.run("load_rates", lambda: load_rates(spark, payloads, root), lambda df: df.count())
     staged = log.run("stage", lambda: stage_sales(spark, lake, files, lines, [day]), lambda df: df.count())
-    log.run("publish", lambda: publish(spark, lake, staged, rates_base), lambda _: staged.count())
-    log.run("export", lambda: export_day(spark, lake, day), lambda _: spark.read.parquet(_export_dir(lake, day)).count())
+    latest = latest_of_days(spark, lake, [day])
+    touched = log.run("publish", lambda: publish(spark, lake, latest, rates_base), lambda _: staged.count())
+    export = lambda: (export_day(spark, lake, day), export_days(spark, lake, set(touched) - {day}))
+    log.run("export", export, lambda _: spark.read.parquet(_export_dir(lake, day)).count())
     audit = spark.createDataFrame(log.rows, AUDIT_DDL)
     audit.write.mode("append").parquet(lake.audit)
     register_table(spark, "dw.etl_audit", lake.audit)

@@ -60,14 +60,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 @contextmanager
 def scratch(spark: SparkSession, label: str = "scratch"):
-    """A scratch folder in the shared area, removed after use.
+    """A scratch folder in the shared area, removed after successful use.
 
-    Only the folder created here is ever removed.
+    Only the folder created here is ever removed. After an error it stays, as it
+    may hold the only complete copy of rows whose table was being replaced; the
+    error says where.
     """
     path = new_work_dir(spark, label)
     try:
         yield path
-    finally:
-        fs, hpath = _hadoop_path(spark, path)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+    except Exception as error:
+        error.add_note(f"rows written before the error are kept in {path}")
+        raise
+    fs, hpath = _hadoop_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

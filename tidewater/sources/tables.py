@@ -100,7 +100,8 @@ def register_table(
 
     An absent name is created as an external table over ``path``, with
     declared columns when ``columns_ddl`` is given. A name already bound to
-    the same folder is refreshed; one bound elsewhere is re-pointed here.
+    the same folder is refreshed; one bound elsewhere belongs to another lake
+    and stays as it is.
     """
     database = name.split(".")[0] if "." in name else None
     if database:
@@ -111,7 +112,7 @@ def register_table(
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)}{cols} USING {fmt}{parts} LOCATION '{path}'")
     elif not _same_location(current, path):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        return
     if partition_by:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
