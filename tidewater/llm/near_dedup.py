@@ -8,9 +8,9 @@ follows the number of links and not the number of pairs:
 * documents with equal shingle sets are one node;
 * in a small bucket every pair is a candidate;
 * in a large one all are first compared with its hub, the document that meets
-  most others across all buckets. A pair that the hub doesn't join remains a
-  candidate only if the shingles that no other document of these buckets has
-  leave room for a link, which is rare for copies edited apart from each other;
+  most others across all buckets. Documents that the hub doesn't join are then
+  compared with those that share one of their rarest shingles, which are few
+  where copies were edited apart from each other;
 * candidates whose signatures agree too little are dropped, and the rest is
   decided by the exact size of the intersection.
 
@@ -24,7 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
@@ -217,26 +217,37 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 
 def _apart_in_large_buckets(docs: DataFrame, large: DataFrame, hubs: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of large buckets that may be links although no link joins them so far."""
+    """Pairs of large buckets that may be links although no link joins them so far.
+
+    Order the shingles of these documents by how many hold them. The rarest one
+    that two documents share stands near the front of both, as all before it are
+    missing in the other. So only front shingles are joined.
+    """
     label = F.coalesce("component", "node")
     placed = stored(large.join(components, "node", "left").select("bucket", "node", "n_shingles", label.alias("component")), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("bucket"), "bucket")
-    nodes = placed.select(F.col("node").alias("doc_id")).distinct()
-    shingles = docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", F.explode(shingle_set("text")).alias("shingle"))
-    own = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    # at most the other shingles can be shared, so many documents can have no link at all
-    shareable = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    open_nodes = stored(
-        placed.join(own, "node", "left").withColumn("shareable", shareable).where(100 * F.col("shareable") >= percent * F.col("n_shingles")), "open-nodes"
+    of_hub = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    joined = hubs.join(mixed, "bucket").join(of_hub, "hub", "left").select("bucket", F.coalesce("hub_component", "hub").alias("hub_component"))
+    nodes = stored(
+        placed.join(joined, "bucket")
+        .groupBy("node", "n_shingles", "component")
+        .agg(F.max(F.col("component") != F.col("hub_component")).alias("left_over")),
+        "open-nodes",
+    )
+    ids = nodes.select(F.col("node").alias("doc_id"))
+    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    shingles = stored(sets.select(F.col("doc_id").alias("node"), F.explode(shingle_set("text")).alias("shingle")), "open-shingles")
+    holders = stored(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "holders")
+    mine = Window.partitionBy("node")
+    before = F.col("n_shingles") - F.count("*").over(mine) + F.row_number().over(mine.orderBy("holders", "shingle")) - 1
+    front = stored(
+        shingles.join(holders, "shingle").join(nodes, "node").withColumn("before", before).where(100 * F.col("before") <= (100 - percent) * F.col("n_shingles")),
+        "front-shingles",
     )
-    hub_labels = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    joined = hubs.join(hub_labels, "hub", "left").select("bucket", F.coalesce("hub_component", "hub").alias("hub_component"))
-    left = open_nodes.join(joined, "bucket").where("component <> hub_component")
-    left = left.select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("node", "n_shingles", "shareable", "component")))
-    both = left.join(open_nodes, "bucket").where("component <> component_a")
-    room = (100 + percent) * F.least("shareable", "shareable_a") >= percent * (F.col("n_shingles") + F.col("n_shingles_a"))
-    return both.where(room).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
+    left = front.where("left_over").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("node", "n_shingles", "before", "component")))
+    fits = lambda end: (100 + percent) * (F.col(f"n_shingles{end}") - F.col(f"before{end}")) >= percent * (F.col("n_shingles") + F.col("n_shingles_a"))
+    both = left.join(front, "shingle").where((F.col("component") != F.col("component_a")) & fits("") & fits("_a"))
+    return both.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
