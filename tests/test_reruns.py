@@ -57,7 +57,8 @@ def test_thousands_of_days_and_folders_without_a_day(spark):
 
 def test_day_export_reads_one_partition(spark, tmp_path, capsys):
     lake = sales.SalesLake(str(tmp_path))
-    spark.createDataFrame([], f"{sales.FACT_DDL}, sale_date date").write.partitionBy("sale_date").parquet(lake.fact)
+    row = (5, 1, dt.datetime(2025, 10, 1), 1, Decimal("1.00"), "USD", None)
+    sales.init_fact(spark, lake, spark.createDataFrame([row], sales.FACT_DDL))
     sales.read_fact(spark, lake, [A]).explain("formatted")
     assert "sale_date" in capsys.readouterr().out.partition("PartitionFilters: [")[2].partition("]")[0]
 
