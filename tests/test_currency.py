@@ -19,6 +19,7 @@ CASES = [
     (currency.run_daily_usd_revenue, currency_sql.DAILY_USD_REVENUE_EXPECTED_SQL),
     (currency.run_revenue_by_currency_day, currency_sql.REVENUE_BY_CURRENCY_DAY_EXPECTED_SQL),
     (currency.run_rate_moves, currency_sql.RATE_MOVES_EXPECTED_SQL),
+    (currency.run_late_rate_payloads, currency_sql.LATE_RATE_PAYLOADS_EXPECTED_SQL),
 ]
 
 
@@ -100,3 +101,10 @@ def test_loading_in_two_calls_equals_one(spark, data_root, tmp_path):
     rejected_once = currency.read_rejected(spark, str(tmp_path / "once" / "dw" / "rejected_rate_payloads"))
     rejected_twice = currency.read_rejected(spark, str(tmp_path / "twice" / "dw" / "rejected_rate_payloads"))
     assert sorted(tuple(r) for r in rejected_once.collect()) == sorted(tuple(r) for r in rejected_twice.collect())
+
+
+def test_currency_named_twice_is_reported_as_such(spark):
+    texts = ['{"base": "usd", "rates": {"EUR": 0.93, "EUR": 0.94}}', '{"base": "USD", "rates": {"EUR": 0.93, "EUR"', None]
+    rows = [(dt.date(2025, 10, 7), text, i) for i, text in enumerate(texts)]
+    found = {r.fetched_at.second: (r.reason, r.src_currency) for r in currency.validate_rate_payloads(_payloads(spark, rows)).collect()}
+    assert found == {0: ("duplicate_currency", "USD"), 1: ("invalid_json", None), 2: ("invalid_json", None)}

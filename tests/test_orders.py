@@ -15,6 +15,7 @@ CASES = [
     (orders.run_orders_grand_total, orders_sql.ORDERS_GRAND_TOTAL_EXPECTED_SQL),
     (orders.run_orphan_orders, orders_sql.ORPHAN_ORDERS_EXPECTED_SQL),
     (orders.run_customer_key_violations, orders_sql.CUSTOMER_KEY_VIOLATIONS_EXPECTED_SQL),
+    (orders.run_explain_total_gaps, orders_sql.EXPLAIN_TOTAL_GAPS_EXPECTED_SQL),
 ]
 
 

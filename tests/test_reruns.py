@@ -102,3 +102,17 @@ def test_merge_refuses_a_repeated_key(spark, tmp_path):
     rows.limit(1).write.partitionBy("part").parquet(f"{tmp_path}/t")
     with pytest.raises(Exception, match="duplicate key"):
         upsert_partitioned(spark, rows, f"{tmp_path}/t", ["id"], "part")
+
+
+def test_restated_amounts_stay_and_reach_the_export(spark, tmp_path):
+    # made-up sales: one was published without an amount, one has no rate today, one is right
+    lake = sales.SalesLake(str(tmp_path))
+    noon = dt.datetime(2025, 10, 7, 12)
+    facts = [(1, 1, noon, 1, Decimal("9.30"), "EUR", None), (2, 1, noon, 1, Decimal("5.00"), "ARS", Decimal("4.00")), (3, 1, noon, 1, Decimal("2.00"), "USD", Decimal("2.00"))]
+    sales.init_fact(spark, lake, spark.createDataFrame(facts, sales.FACT_DDL))
+    currency.load_rates(spark, spark.createDataFrame([(A, '{"date": "2025-10-07", "base": "USD", "rates": {"EUR": 0.93}}', noon)], PAYLOADS), lake.root)
+    report = sales.restate_usd_amounts(spark, lake).collect()
+    assert [(r.currency_src, r.n_filled, r.n_changed, str(r.usd_after)) for r in report] == [("EUR", 1, 0, "10.00")]
+    assert sales.restate_usd_amounts(spark, lake).count() == 0
+    assert {r.sale_id: str(r.amount_usd) for r in sales.read_export(spark, lake).collect()} == {1: "10.00", 2: "4.00", 3: "2.00"}
+    assert sales.fact_export_drift(spark, lake).count() == 0

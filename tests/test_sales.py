@@ -16,6 +16,9 @@ CASES = [
     (sales.run_qc_counts_wide, sales_sql.QC_COUNTS_WIDE_EXPECTED_SQL),
     (sales.run_qc_missing_in_fact, sales_sql.QC_MISSING_IN_FACT_EXPECTED_SQL),
     (sales.run_qc_null_amount_usd, sales_sql.QC_NULL_AMOUNT_USD_EXPECTED_SQL),
+    (sales.run_audit_fact_against_landing, sales_sql.AUDIT_FACT_AGAINST_LANDING_EXPECTED_SQL),
+    (sales.run_fact_export_drift, sales_sql.FACT_EXPORT_DRIFT_EXPECTED_SQL),
+    (sales.run_restate_usd_amounts, sales_sql.RESTATE_USD_AMOUNTS_EXPECTED_SQL),
     (sales.run_publish_sales_day, sales_sql.PUBLISH_SALES_DAY_EXPECTED_SQL),
     (sales.run_publish_sales_day_eur, sales_sql.PUBLISH_SALES_DAY_EUR_EXPECTED_SQL),
     (sales.run_upsert_fact_sales, sales_sql.UPSERT_FACT_SALES_EXPECTED_SQL),

@@ -107,7 +107,12 @@ def validate_rate_payloads(payloads: DataFrame) -> DataFrame:
     ``entries`` is an array of ``(dst_currency, rate)`` for accepted payloads.
     """
     v = _variant()
-    base = F.try_variant_get(v, "$.base", "string")
+    # a variant can't hold a name twice, so such payloads are read as plain text members
+    members = F.from_json("payload", "base string, date string, rates map<string,string>")
+    names = F.map_keys(members["rates"])
+    repeated = F.coalesce(v.isNull() & members["base"].isNotNull() & (F.size(F.array_distinct(names)) < F.size(names)), F.lit(False))
+    base = F.when(repeated, members["base"]).otherwise(F.try_variant_get(v, "$.base", "string"))
+    date_text = F.when(repeated, members["date"]).otherwise(F.try_variant_get(v, "$.date", "string"))
     rates_any = F.try_variant_get(v, "$.rates", "variant")
     rates_present = rates_any.isNotNull() & ~F.coalesce(F.is_variant_null(rates_any), F.lit(False))
     rates = F.try_variant_get(v, "$.rates", "map<string,variant>")
@@ -116,7 +121,8 @@ def validate_rate_payloads(payloads: DataFrame) -> DataFrame:
     codes = F.transform(F.map_keys(rates_map), lambda k: currency_code(k))
     duplicated = F.size(F.array_distinct(codes)) < F.size(codes)
     reason = (
-        F.when(~_is_object(v), "invalid_json")
+        F.when(repeated, "duplicate_currency")
+        .when(~_is_object(v), "invalid_json")
         .when(base.isNull(), "missing_base")
         .when(rates_present & rates.isNull(), "bad_rate")
         .when(bad_value, "bad_rate")
@@ -126,7 +132,7 @@ def validate_rate_payloads(payloads: DataFrame) -> DataFrame:
         F.map_entries(rates_map),
         lambda e: F.struct(currency_code(e["key"]).alias("dst_currency"), _rate_value(e["value"]).alias("rate")),
     )
-    rate_date = F.coalesce(to_iso_date(F.try_variant_get(v, "$.date", "string")), F.col("proc_date"))
+    rate_date = F.coalesce(to_iso_date(date_text), F.col("proc_date"))
     return payloads.select(
         "proc_date",
         "fetched_at",
@@ -143,6 +149,23 @@ def rejected_rate_payloads(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("proc_date", "fetched_at", "payload", "reason")
 
 
+def late_rate_payloads(payloads: DataFrame, days: int = 1) -> DataFrame:
+    """Per base, payloads fetched more than ``days`` days after their rate date, and the longest lag.
+
+    Repeated and rejected payloads count too; those without a readable base share one row with a NULL base.
+    """
+    lag = F.date_diff(F.to_date("fetched_at"), "rate_date")
+    return (
+        validate_rate_payloads(payloads)
+        .groupBy(F.col("src_currency").alias("base"))
+        .agg(
+            F.count(F.lit(1)).alias("n_payloads"),
+            F.count_if(lag > days).cast("bigint").alias("n_late"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 def slice_rates(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Final rates of each touched slice, and the touched slices themselves.
 
@@ -406,3 +429,8 @@ def run_revenue_by_currency_day(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_rate_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rate_moves(_loaded_rates(spark, tables_dir))
+
+
+def run_late_rate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return late_rate_payloads(read_source_table(spark, tables_dir, "fx_payloads"))

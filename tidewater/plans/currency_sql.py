@@ -159,3 +159,17 @@ SELECT rate_date, src_currency, dst_currency, rate,
 FROM ({LOAD_RATES_EXPECTED_SQL})
 WINDOW w AS (PARTITION BY src_currency, dst_currency ORDER BY rate_date)
 """
+
+LATE_RATE_PAYLOADS_EXPECTED_SQL = """
+WITH p AS (
+  SELECT CAST(fetched_at AS DATE) AS fetched, proc_date,
+         CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
+  FROM fx_payloads),
+t AS (SELECT fetched, proc_date, json_extract_string(body, '$.base') AS base, json_extract_string(body, '$.date') AS day FROM p),
+d AS (
+  SELECT upper(substr(base, 1, 3)) AS base,
+         fetched - coalesce(CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(day AS DATE) END, proc_date) AS lag
+  FROM t)
+SELECT base, count(*) AS n_payloads, count(*) FILTER (WHERE lag > 1) AS n_late, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM d GROUP BY base
+"""

@@ -29,6 +29,8 @@ TOTAL_TYPE = "decimal(38,2)"
 CUSTOMERS_DDL = "CustomerID string, Name string, Country string"
 ORDERS_DDL = "OrderID bigint, CustomerID string, OrderDate date, Amount decimal(10,2)"
 
+GAP_CAUSES = ("no_customer_id", "repeated_customer", "case_differs", "unknown_customer")
+
 CURATED_DATABASE, GOLD_DATABASE = "curated", "gold"
 
 # Gold views as published in the catalog. Orders are summed per customer id
@@ -155,6 +157,33 @@ def customer_key_violations(customers: DataFrame) -> DataFrame:
     )
 
 
+def explain_total_gaps(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Why the customer view's total differs from the order total: one row per cause.
+
+    An order counts once for every customer row with exactly its id, so
+    ``amount_effect`` is its amount times the matches beyond one. The effects
+    add up to the view's total less the order total.
+    """
+    listed = customers.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("matches"))
+    any_case = listed.select(F.lower("CustomerID").alias("folded"), F.lit(True).alias("listed")).distinct()
+    totals = orders.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("Amount").alias("total"))
+    matched = totals.join(listed, "CustomerID", "left").withColumn("folded", F.lower("CustomerID")).join(any_case, "folded", "left")
+    cause = (
+        F.when(F.col("CustomerID").isNull(), "no_customer_id")
+        .when(F.col("matches") > 1, "repeated_customer")
+        .when(F.col("matches").isNull() & F.col("listed"), "case_differs")
+        .when(F.col("matches").isNull(), "unknown_customer")
+    )
+    effect = F.col("total") * (F.coalesce("matches", F.lit(0)) - 1)
+    found = matched.groupBy(cause.alias("cause")).agg(F.sum("n_orders").alias("n_orders"), F.sum(effect).alias("effect"))
+    causes = orders.sparkSession.createDataFrame([(c,) for c in GAP_CAUSES], "cause string")
+    return causes.join(found, "cause", "left").select(
+        "cause",
+        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+        F.coalesce("effect", F.lit(0)).cast(TOTAL_TYPE).alias("amount_effect"),
+    )
+
+
 # ------------------------------------------------------------------ job
 
 
@@ -279,3 +308,7 @@ def run_orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_customer_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_key_violations(_curated(spark, tables_dir)[0])
+
+
+def run_explain_total_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explain_total_gaps(*_curated(spark, tables_dir))

@@ -84,3 +84,17 @@ SELECT CASE WHEN CustomerID IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS
 FROM c GROUP BY CustomerID
 HAVING CustomerID IS NULL OR COUNT(*) > 1
 """
+
+EXPLAIN_TOTAL_GAPS_EXPECTED_SQL = f"""
+WITH c AS ({CURATED_CUSTOMERS_SQL}), o AS ({CURATED_ORDERS_SQL}),
+m AS (SELECT CustomerID, count(*) AS matches FROM c WHERE CustomerID IS NOT NULL GROUP BY CustomerID),
+x AS (
+  SELECT coalesce(Amount, 0) * (coalesce(matches, 0) - 1) AS effect,
+         CASE WHEN o.CustomerID IS NULL THEN 'no_customer_id' WHEN matches > 1 THEN 'repeated_customer'
+              WHEN matches = 1 THEN 'none' WHEN lower(o.CustomerID) IN (SELECT lower(CustomerID) FROM m) THEN 'case_differs'
+              ELSE 'unknown_customer' END AS cause
+  FROM o LEFT JOIN m ON o.CustomerID = m.CustomerID)
+SELECT v.cause, count(x.cause) AS n_orders, CAST(coalesce(sum(effect), 0) AS DECIMAL(38,2)) AS amount_effect
+FROM (VALUES ('no_customer_id'), ('repeated_customer'), ('case_differs'), ('unknown_customer')) v(cause)
+LEFT JOIN x ON x.cause = v.cause GROUP BY v.cause
+"""

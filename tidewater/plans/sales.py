@@ -312,6 +312,32 @@ def qc_null_amount_usd(fact: DataFrame, day: dt.date) -> DataFrame:
     return rows.select(F.lit("null_amount_usd").alias("issue"), *FACT_COLUMNS)
 
 
+def audit_fact_against_landing(files: DataFrame, lines: DataFrame, fact: DataFrame, first_day: dt.date) -> DataFrame:
+    """Sales on which the fact table and the latest landed versions disagree, with the first issue that applies.
+
+    'missing_in_fact', 'not_landed' (published on or after ``first_day``;
+    earlier sales are history), 'moved' to another day or 'changed' in any
+    landed value.
+    """
+    values = F.struct(*[c for c in STAGING_COLUMNS if c != "sale_id"])
+    landed = latest_versions(valid_lines(parse_lines(files, lines)), per_day=False).select("sale_id", values.alias("landed"))
+    both = landed.join(fact.select("sale_id", values.alias("fact")), "sale_id", "full")
+    issue = (
+        F.when(F.col("fact").isNull(), "missing_in_fact")
+        .when(F.col("landed").isNull(), F.when(F.to_date("fact.sale_ts") >= F.lit(first_day), "not_landed"))
+        .when(F.to_date("landed.sale_ts") != F.to_date("fact.sale_ts"), "moved")
+        .when(F.col("landed") != F.col("fact"), "changed")
+    )
+    return both.select(
+        "sale_id",
+        issue.alias("issue"),
+        F.col("landed.sale_ts").alias("landed_ts"),
+        F.col("fact.sale_ts").alias("fact_ts"),
+        F.col("landed.amount_src").alias("landed_amount"),
+        F.col("fact.amount_src").alias("fact_amount"),
+    ).where(F.col("issue").isNotNull())
+
+
 # ------------------------------------------------------------ lake steps
 
 
@@ -459,6 +485,49 @@ def export_day(spark: SparkSession, lake: SalesLake, day: dt.date) -> None:
     rows.write.mode("overwrite").parquet(_export_dir(lake, day))
 
 
+def fact_export_drift(spark: SparkSession, lake: SalesLake) -> DataFrame:
+    """Days whose export folder holds another number of rows than the fact table.
+
+    Both sides are counted by their partition columns, so no value is read.
+    """
+    day = F.make_date("year", "month", "day")
+    exported = read_export(spark, lake).groupBy(day.alias("sale_day")).agg(F.count(F.lit(1)).alias("exported"))
+    fact = spark.read.schema(f"{FACT_DDL}, {PARTITION} date").parquet(lake.fact)
+    published = fact.groupBy(F.col(PARTITION).alias("sale_day")).agg(F.count(F.lit(1)).alias("published"))
+    return (
+        exported.join(published, "sale_day", "full")
+        .select(
+            "sale_day",
+            F.coalesce("exported", F.lit(0)).cast("bigint").alias("export_rows"),
+            F.coalesce("published", F.lit(0)).cast("bigint").alias("fact_rows"),
+        )
+        .where("export_rows <> fact_rows")
+    )
+
+
+def restate_usd_amounts(spark: SparkSession, lake: SalesLake, rates_base: str = "USD") -> DataFrame:
+    """Convert published sales anew with the loaded rates; returns the effect per day and currency.
+
+    Only sales whose amount changes or was missing are merged into the fact
+    table, and their days are exported again. A missing rate never erases a
+    stored amount. A second run finds nothing to restate.
+    """
+    rates = read_rates(spark, f"{lake.root}/dw/dim_currency_rate")
+    published = read_fact(spark, lake).withColumnRenamed("amount_usd", "stored")
+    converted = convert_to_usd(published, rates, rates_base).withColumn(PARTITION, F.to_date("sale_ts"))
+    path = new_work_dir(spark, "restated")  # the report outlives the rows that it compares
+    converted.where(F.col("amount_usd").isNotNull() & ~F.col("amount_usd").eqNullSafe(F.col("stored"))).write.parquet(path)
+    restated = spark.read.schema(f"{FACT_DDL}, stored decimal(18,2), {PARTITION} date").parquet(path)
+    touched = upsert_partitioned(spark, restated.select(*FACT_COLUMNS, PARTITION), lake.fact, ["sale_id"], PARTITION)
+    export_days(spark, lake, touched)
+    return restated.groupBy(F.col(PARTITION).alias("sale_day"), "currency_src").agg(
+        F.count_if(F.col("stored").isNull()).cast("bigint").alias("n_filled"),
+        F.count("stored").alias("n_changed"),
+        F.coalesce(F.sum("stored"), F.lit(0)).cast("decimal(38,2)").alias("usd_before"),
+        F.sum("amount_usd").cast("decimal(38,2)").alias("usd_after"),
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -715,3 +784,21 @@ def run_qc_null_amount_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_landing_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_lateness(_landing(spark, tables_dir)[0])
+
+
+def run_audit_fact_against_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit_fact_against_landing(*_landing(spark, tables_dir), _prior(spark, tables_dir), FIRST_DAY)
+
+
+def run_fact_export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days to export again after all landed sales were merged into a fully exported fact table."""
+    files, lines = _landing(spark, tables_dir)
+    lake = _seeded_lake(spark, tables_dir)
+    days = _prior(spark, tables_dir).select(F.to_date("sale_ts").alias("day")).distinct().collect()
+    export_days(spark, lake, [r.day for r in days])
+    upsert_all_days(spark, lake.root, files, lines, "USD")
+    return fact_export_drift(spark, lake)
+
+
+def run_restate_usd_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restate_usd_amounts(spark, _seeded_lake(spark, tables_dir))

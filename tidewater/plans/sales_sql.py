@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the sales flow."""
 
-from tidewater.plans.currency_sql import LOAD_RATES_EXPECTED_SQL
+from tidewater.plans.currency_sql import CONVERT_TO_USD_USD_BASE_EXPECTED_SQL, LOAD_RATES_EXPECTED_SQL
 
 _WS = r"E' \t\n\r\f\x0B'"
 _FOLDER = r"regexp_extract(file_path, '([^/]+)/[^/]*$', 1)"
@@ -199,3 +199,35 @@ SELECT proc_date, count(*) AS n_files,
        max((epoch_us(arrived_at) - epoch_us(day_end)) / 3600000000) AS max_lag_hours
 FROM f GROUP BY proc_date
 """
+
+AUDIT_FACT_AGAINST_LANDING_EXPECTED_SQL = f"""
+WITH l AS (
+  SELECT {_COLS} FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY arrived_at DESC, line_no DESC, file_path DESC) = 1),
+x AS (
+  SELECT coalesce(l.sale_id, f.sale_id) AS sale_id,
+    CASE WHEN f.sale_id IS NULL THEN 'missing_in_fact'
+         WHEN l.sale_id IS NULL THEN CASE WHEN f.sale_ts >= DATE '2025-09-01' THEN 'not_landed' END
+         WHEN CAST(l.sale_ts AS DATE) <> CAST(f.sale_ts AS DATE) THEN 'moved'
+         WHEN l.sale_ts <> f.sale_ts OR l.product_id <> f.product_id OR l.qty <> f.qty
+              OR l.amount_src <> f.amount_src OR l.currency_src <> f.currency_src THEN 'changed' END AS issue,
+    l.sale_ts AS landed_ts, f.sale_ts AS fact_ts, l.amount_src AS landed_amount, f.amount_src AS fact_amount
+  FROM l FULL JOIN fact_sales_prior f ON l.sale_id = f.sale_id)
+SELECT * FROM x WHERE issue IS NOT NULL
+"""
+
+FACT_EXPORT_DRIFT_EXPECTED_SQL = f"""
+WITH e AS (SELECT CAST(sale_ts AS DATE) AS sale_day, count(*) AS n FROM fact_sales_prior GROUP BY 1),
+f AS (SELECT CAST(sale_ts AS DATE) AS sale_day, count(*) AS n FROM ({UPSERT_FACT_SALES_EXPECTED_SQL}) GROUP BY 1)
+SELECT sale_day, coalesce(e.n, 0) AS export_rows, coalesce(f.n, 0) AS fact_rows
+FROM e FULL JOIN f USING (sale_day) WHERE coalesce(e.n, 0) <> coalesce(f.n, 0)
+"""
+
+RESTATE_USD_AMOUNTS_EXPECTED_SQL = f"""
+SELECT CAST(f.sale_ts AS DATE) AS sale_day, f.currency_src,
+       count(*) FILTER (WHERE f.amount_usd IS NULL) AS n_filled, count(f.amount_usd) AS n_changed,
+       CAST(coalesce(sum(f.amount_usd), 0) AS DECIMAL(38,2)) AS usd_before, CAST(sum(c.amount_usd) AS DECIMAL(38,2)) AS usd_after
+FROM fact_sales_prior f JOIN ({CONVERT_TO_USD_USD_BASE_EXPECTED_SQL}) c ON c.sale_id = f.sale_id
+WHERE c.amount_usd IS NOT NULL AND c.amount_usd IS DISTINCT FROM f.amount_usd
+GROUP BY 1, 2
+"""
