@@ -114,11 +114,14 @@ def _fit_chance(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(1e-3, float(curve[0])), float(curve[1])
 
 
-def learn_quality(labelled: DataFrame) -> QualityModel:
-    """Learn from ``doc_id, text, quality``; of more than ``TRAINING_DOCS`` rows, those with the smallest hashes."""
-    labelled = labelled.where("quality IN (0, 1)")
-    chosen = labelled.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _features("text").alias("features")).toArrow()
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from ``doc_id, text`` and ``doc_id, quality``; of more than ``TRAINING_DOCS`` labelled documents, those with the smallest hashes.
+
+    The sample is chosen by ids alone, so no text is shuffled.
+    """
+    labelled = labels.where("quality IN (0, 1)").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _features("text").alias("features")).toArrow()
     good = sample["quality"].to_numpy() == 1
     if good.all() or not good.any():
         raise ValueError("the sample needs labels of both classes")
@@ -160,8 +163,7 @@ def quality_score(text: Column | str, model: QualityModel, spark: SparkSession)
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learnt from three quarters of the labelled ones."""
     docs, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
-    known = labels.where(~held_out(4, 2)).select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = learn_quality(docs, labels.where(~held_out(4, 2)))
     return docs.select("doc_id", held_out(4, 2).alias("held_out"), quality_score("text", model, spark).alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD).cast("int")
     )
