@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidewater.operators import differing_rows
 from tidewater.plans import orders, ratings, sales
 from tidewater.sources import read_landing_files, read_landing_lines, read_legacy, write_csv
 
@@ -69,3 +70,28 @@ def test_medallion_reads_legacy_double_colon_files(spark, tmp_path):
     assert [(r.decade, r.rank, r.movieId, r.title, r.n_ratings) for r in top] == [(2000, 1, 1, '"Café" (1999)', 60)]
     genres = {r.genre: r.n_ratings for r in spark.read.parquet(str(tmp_path / "lake" / "gold" / "avg_rating_per_genre")).collect()}
     assert genres == {"Drama": 60, "War": 60, "Comedy": 1}
+
+
+def test_lake_moves_to_another_format(spark, tmp_path):
+    # made-up ratings and movies, with a repeated row and missing values
+    rows = [(1, 10, 4.0, 978300760), (1, 10, 4.0, 978300760), (2, 10, None, 978300761), (2, 11, 3.5, 978300762)]
+    write_csv(spark.createDataFrame(rows, ratings.RATINGS_SCHEMA), f"{tmp_path}/raw/ratings")
+    films = [("10", "Boat (1999)", "Drama|Comedy"), ("11", None, None)]
+    write_csv(spark.createDataFrame(films, ratings.MOVIES_SCHEMA), f"{tmp_path}/raw/movies")
+    ratings.medallion_job(spark, f"{tmp_path}/raw", f"{tmp_path}/old", database="moving_lake")
+    report = ratings.move_lake_format(spark, f"{tmp_path}/old", f"{tmp_path}/new", "orc", database="moving_lake").collect()
+    assert {r.table_name for r in report} == set(ratings.LAKE_TABLES)
+    assert {(r.table_format, r.n_differing) for r in report} == {("orc", 0)}
+    assert {r.table_name: r.row_count for r in report}["silver_ratings"] == 3
+    for name, folder in ratings.LAKE_TABLES.items():
+        files = spark.table(f"moving_lake.{name}").inputFiles()
+        assert files and all(f"/new/{folder}/" in f and f.endswith(".orc") for f in files)
+
+
+def test_differing_rows_count_repeats_and_compare_averages(spark):
+    ddl = "name string, avg_rating double"
+    old = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 3.0), (None, None)], ddl)
+    new = spark.createDataFrame([("a", 1.0 + 1e-12), ("b", 3.1), (None, None), ("c", 2.0)], ddl)
+    assert differing_rows(old, new, ["avg_rating"]).first() == (4, 4)  # one a, both b, c
+    assert differing_rows(old, new).first() == (4, 6)
+    assert differing_rows(old, old).first() == (4, 0)

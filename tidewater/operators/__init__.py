@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame building blocks shared by the flows."""
 
-from tidewater.operators.checks import ConstraintViolation, assert_constraints, constraint_violations
+from tidewater.operators.checks import ConstraintViolation, assert_constraints, constraint_violations, differing_rows
 from tidewater.operators.dedup import deduplicate
 from tidewater.operators.merge import merged_rows, upsert_partitioned
 from tidewater.operators.ranking import top_k, top_n_per_group
@@ -10,6 +10,7 @@ __all__ = [
     "assert_constraints",
     "constraint_violations",
     "deduplicate",
+    "differing_rows",
     "merged_rows",
     "top_k",
     "top_n_per_group",

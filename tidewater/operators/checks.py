@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,31 @@ def assert_constraints(df: DataFrame, key: Sequence[str], not_null: Sequence[str
     if found:
         details = "; ".join(f"{r.rule} {r.detail} x{r.n_rows}" for r in found)
         raise ConstraintViolation(f"{table}: {details}")
+
+
+def differing_rows(old: DataFrame, new: DataFrame, inexact: Sequence[str] = (), tolerance: float = 1e-9) -> DataFrame:
+    """Compare two tables row by row: one row with ``row_count`` of the new one and ``n_differing``.
+
+    Counts the rows found in only one of them, repeats counted and NULLs
+    equal. Columns in ``inexact`` hold sums of floating-point numbers, which
+    may differ by a relative ``tolerance``; rows that are otherwise equal are
+    matched in the order of these columns.
+    """
+    exact = [c for c in new.columns if c not in inexact]
+    sides = [df.select(*new.columns, F.lit(side).alias("_new")) for side, df in enumerate((old, new))]
+    rows = sides[0].unionByName(sides[1])
+    if inexact:
+        exact.append("_at")
+        place = Window.partitionBy("_new", *exact[:-1]).orderBy(*inexact)
+        rows = rows.withColumn("_at", F.row_number().over(place))
+    counts = [F.count_if(F.col("_new") == side).alias(f"_n{side}") for side in (0, 1)]
+    values = [F.max(F.when(F.col("_new") == side, F.col(c))).alias(f"_{c}{side}") for c in inexact for side in (0, 1)]
+    apart = F.lit(False)
+    for c in inexact:
+        a, b = F.col(f"_{c}0"), F.col(f"_{c}1")
+        close = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+        apart = apart | ~F.coalesce(a.eqNullSafe(b) | close, F.lit(False))
+    lost = F.abs(F.col("_n0") - F.col("_n1"))
+    differing = F.when((lost == 0) & apart, F.col("_n0") + F.col("_n1")).otherwise(lost)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return rows.groupBy(*exact).agg(*counts, *values).agg(total(F.col("_n1")).alias("row_count"), total(differing).alias("n_differing"))

@@ -5,8 +5,8 @@
 * silver - typed, trimmed, genre lists split, whole-row duplicates removed;
 * gold   - genre averages, top movies per decade and other rating models.
 
-Every layer is a Parquet folder with a catalog name; layers hand over only
-through those tables. Files are read in one of two dialects: CSV with a
+Every layer is a table folder, Parquet unless a job is given another format, with
+a catalog name; layers hand over only through those tables. Files are read in one of two dialects: CSV with a
 header line, or the headerless ``::`` format (Latin-1 for the legacy files).
 
 Scale: ``movieId`` is heavily skewed (one movie can hold a tenth of all
@@ -19,18 +19,21 @@ movie.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import decade, epoch_bounds, epoch_to_ts, strip_to_null, to_integer
-from tidewater.operators import deduplicate, top_k, top_n_per_group
+from tidewater.operators import deduplicate, differing_rows, top_k, top_n_per_group
 from tidewater.session import new_work_dir, use_utc
 from tidewater.sources import (
     read_csv,
     read_delimited,
     read_legacy,
     read_source_table,
+    read_table,
+    rebind_table,
     register_table,
     save_mode,
     write_csv,
@@ -45,6 +48,19 @@ TABLES = ("ratings", "movies")
 GENRE_TABLE = "gold_avg_rating_per_genre"
 TOP_MOVIES_TABLE = "gold_top_movies_per_decade"
 DISTRIBUTION_TABLE = "gold_rating_distribution_per_user"
+#: Catalog name and folder of every table of a ratings lake.
+LAKE_TABLES = {
+    "bronze_ratings": "bronze/ratings",
+    "bronze_movies": "bronze/movies",
+    "silver_ratings": "silver/ratings",
+    "silver_movies": "silver/movies",
+    GENRE_TABLE: "gold/avg_rating_per_genre",
+    TOP_MOVIES_TABLE: "gold/top_movies_per_decade",
+}
+
+
+def _in_database(name: str, database: str | None) -> str:
+    return f"{database}.{name}" if database else name
 
 
 def _check_table(table_name: str) -> None:
@@ -85,6 +101,8 @@ def bronze_ingest(
     run_mode: str = "full",
     delimiter: str = ",",
     now: dt.datetime | None = None,
+    fmt: str = "parquet",
+    database: str | None = None,
 ) -> str:
     """Land ``<raw_base_path>/<table_name>`` files in bronze; returns the table path.
 
@@ -97,8 +115,8 @@ def bronze_ingest(
     use_utc(spark)
     df = add_ingest_metadata(read_raw(spark, f"{raw_base_path}/{table_name}", table_name, delimiter), now)
     path = f"{bronze_base_path}/{table_name}"
-    df.write.mode(mode).parquet(path)
-    register_table(spark, f"bronze_{table_name}", path)
+    df.write.mode(mode).format(fmt).save(path)
+    register_table(spark, _in_database(f"bronze_{table_name}", database), path, fmt)
     return path
 
 
@@ -146,14 +164,20 @@ def silver_frame(bronze: DataFrame, table_name: str, ignore_ingest: bool = False
 
 
 def silver_transform(
-    spark: SparkSession, bronze_base_path: str, silver_base_path: str, table_name: str, ignore_ingest: bool = False
+    spark: SparkSession,
+    bronze_base_path: str,
+    silver_base_path: str,
+    table_name: str,
+    ignore_ingest: bool = False,
+    fmt: str = "parquet",
+    database: str | None = None,
 ) -> str:
     """Rewrite one silver table in full from bronze; returns the table path."""
     use_utc(spark)
-    bronze = spark.read.parquet(f"{bronze_base_path}/{table_name}")
+    bronze = read_table(spark, f"{bronze_base_path}/{table_name}", fmt)
     path = f"{silver_base_path}/{table_name}"
-    write_table(silver_frame(bronze, table_name, ignore_ingest), path)
-    register_table(spark, f"silver_{table_name}", path)
+    write_table(silver_frame(bronze, table_name, ignore_ingest), path, fmt=fmt)
+    register_table(spark, _in_database(f"silver_{table_name}", database), path, fmt)
     return path
 
 
@@ -296,21 +320,22 @@ def filter_years(df: DataFrame, start_year: int | None, end_year: int | None, ts
 # ------------------------------------------------------------------ jobs
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
-    write_table(df, path)
-    register_table(spark, name, path)
-    return spark.read.parquet(path)
+def _written(spark: SparkSession, df: DataFrame, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    write_table(df, path, fmt=fmt)
+    register_table(spark, name, path, fmt)
+    return read_table(spark, path, fmt)
 
 
-def gold_models(spark: SparkSession, silver_base_path: str, gold_base_path: str) -> DataFrame:
+def gold_models(
+    spark: SparkSession, silver_base_path: str, gold_base_path: str, fmt: str = "parquet", database: str | None = None
+) -> DataFrame:
     """Rebuild and name both gold tables from silver; ``table_name, row_count``."""
     use_utc(spark)
-    ratings = spark.read.parquet(f"{silver_base_path}/ratings")
-    movies = spark.read.parquet(f"{silver_base_path}/movies")
-    genres = _written(spark, avg_rating_per_genre(ratings, movies), f"{gold_base_path}/avg_rating_per_genre", GENRE_TABLE)
-    top = _written(
-        spark, top_movies_per_decade(ratings, movies), f"{gold_base_path}/top_movies_per_decade", TOP_MOVIES_TABLE
-    )
+    ratings = read_table(spark, f"{silver_base_path}/ratings", fmt)
+    movies = read_table(spark, f"{silver_base_path}/movies", fmt)
+    written = lambda df, folder, name: _written(spark, df, f"{gold_base_path}/{folder}", _in_database(name, database), fmt)
+    genres = written(avg_rating_per_genre(ratings, movies), "avg_rating_per_genre", GENRE_TABLE)
+    top = written(top_movies_per_decade(ratings, movies), "top_movies_per_decade", TOP_MOVIES_TABLE)
     return genres.select(F.lit(GENRE_TABLE).alias("table_name"), F.count(F.lit(1)).alias("row_count")).unionByName(
         top.select(F.lit(TOP_MOVIES_TABLE).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
     )
@@ -323,35 +348,31 @@ def medallion_job(
     run_mode: str = "full",
     ratings_delimiter: str = ",",
     movies_delimiter: str = ",",
+    fmt: str = "parquet",
+    database: str | None = None,
 ) -> DataFrame:
     """Raw files to bronze, silver and both gold tables, one step after another.
 
-    A failing step raises and stops the run. Returns the top-movies table.
+    All tables are stored as ``fmt`` and named in ``database``, which keeps the
+    names of several lakes apart. A failing step raises and stops the run.
+    Returns the top-movies table.
     """
     save_mode(run_mode)
     for table, delimiter in (("ratings", ratings_delimiter), ("movies", movies_delimiter)):
-        bronze_ingest(spark, raw_base_path, f"{root}/bronze", table, run_mode, delimiter)
+        bronze_ingest(spark, raw_base_path, f"{root}/bronze", table, run_mode, delimiter, fmt=fmt, database=database)
     for table in TABLES:
-        silver_transform(spark, f"{root}/bronze", f"{root}/silver", table)
-    gold_models(spark, f"{root}/silver", f"{root}/gold").collect()
-    return spark.read.parquet(f"{root}/gold/top_movies_per_decade")
+        silver_transform(spark, f"{root}/bronze", f"{root}/silver", table, fmt=fmt, database=database)
+    gold_models(spark, f"{root}/silver", f"{root}/gold", fmt, database).collect()
+    return read_table(spark, f"{root}/gold/top_movies_per_decade", fmt)
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every ratings-layer table under ``root``."""
-    tables = [
-        ("bronze_ratings", "bronze/ratings"),
-        ("bronze_movies", "bronze/movies"),
-        ("silver_ratings", "silver/ratings"),
-        ("silver_movies", "silver/movies"),
-        (GENRE_TABLE, "gold/avg_rating_per_genre"),
-        (TOP_MOVIES_TABLE, "gold/top_movies_per_decade"),
-    ]
     counts = [
         spark.read.parquet(f"{root}/{path}").select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )
-        for name, path in tables
+        for name, path in LAKE_TABLES.items()
     ]
     out = counts[0]
     for df in counts[1:]:
@@ -359,6 +380,34 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def move_lake_format(
+    spark: SparkSession, root: str, new_root: str, fmt: str, old_fmt: str = "parquet", database: str | None = None
+) -> DataFrame:
+    """Move a ratings lake below ``root`` to another table format below ``new_root``.
+
+    Bronze is copied with its ingest times, silver and gold are rebuilt from
+    the copy. The catalog names move only when all new tables are complete,
+    and the old tables stay. Returns ``table_name, table_format, row_count,
+    n_differing``: the rows found in only one of the old and the new table,
+    all 0 after a correct move.
+    """
+    use_utc(spark)
+    for table in TABLES:
+        write_table(read_table(spark, f"{root}/bronze/{table}", old_fmt), f"{new_root}/bronze/{table}", fmt=fmt)
+    for table in TABLES:
+        silver_transform(spark, f"{new_root}/bronze", f"{new_root}/silver", table, fmt=fmt, database=database)
+    gold_models(spark, f"{new_root}/silver", f"{new_root}/gold", fmt, database).collect()
+    reports = []
+    for name, folder in LAKE_TABLES.items():
+        old, new = read_table(spark, f"{root}/{folder}", old_fmt), read_table(spark, f"{new_root}/{folder}", fmt)
+        inexact = [c for c in new.columns if c == "avg_rating"]
+        rows = differing_rows(old, new, inexact)
+        reports.append(rows.select(F.lit(name).alias("table_name"), F.lit(fmt.lower()).alias("table_format"), "row_count", "n_differing"))
+    for name, folder in LAKE_TABLES.items():
+        rebind_table(spark, _in_database(name, database), f"{root}/{folder}", f"{new_root}/{folder}", fmt)
+    return reduce(DataFrame.unionByName, reports)
+
+
 def convert_legacy(
     spark: SparkSession,
     ratings_path: str | None,

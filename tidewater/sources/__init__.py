@@ -7,6 +7,7 @@ from tidewater.sources.tables import (
     ensure_database,
     ensure_table,
     publish_view,
+    rebind_table,
     register_table,
     replace_partitions,
     replace_rows,
@@ -42,6 +43,7 @@ __all__ = [
     "read_landing_lines",
     "read_legacy",
     "read_source_table",
+    "rebind_table",
     "register_table",
     "replace_partitions",
     "replace_rows",

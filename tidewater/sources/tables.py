@@ -118,6 +118,18 @@ def register_table(
     spark.catalog.refreshTable(name)
 
 
+def rebind_table(spark: SparkSession, name: str, old_path: str, path: str, fmt: str = "parquet") -> None:
+    """Let a catalog name of the table at ``old_path`` show the one at ``path``.
+
+    Only names of external tables move, so no files are touched. A name that
+    belongs to another folder stays as it is; an absent one is created.
+    """
+    current = _table_location(spark, name)
+    if current is not None and _same_location(current, old_path) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    register_table(spark, name, path, fmt)
+
+
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """Create or replace a named view."""
     database = name.split(".")[0] if "." in name else None
