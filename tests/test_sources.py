@@ -1,6 +1,7 @@
 """Sources and sinks: round trips through fresh folders."""
 
 import datetime as dt
+from decimal import Decimal
 
 from tidewater.operators import differing_rows
 from tidewater.plans import orders, ratings, sales
@@ -95,3 +96,22 @@ def test_differing_rows_count_repeats_and_compare_averages(spark):
     assert differing_rows(old, new, ["avg_rating"]).first() == (4, 4)  # one a, both b, c
     assert differing_rows(old, new).first() == (4, 6)
     assert differing_rows(old, old).first() == (4, 0)
+
+
+def test_landing_folder_job_runs_new_files_once(spark, tmp_path):
+    # made-up landing: sale 1 is corrected in a file that arrives later
+    folder = tmp_path / "landing" / "2025-10-07"
+    folder.mkdir(parents=True)
+    payloads = spark.createDataFrame([], "proc_date date, payload string, fetched_at timestamp")
+    history = spark.createDataFrame([(5, 1, dt.datetime(2025, 10, 1), 1, Decimal("1.00"), "USD", None)], sales.FACT_DDL)
+    lake = sales.SalesLake(f"{tmp_path}/lake")
+    run = lambda: sales.landing_folder_job(spark, lake.root, f"{tmp_path}/landing", payloads, history=history)
+    exported = lambda: {r.sale_id: str(r.amount_src) for r in run().collect()}
+    (folder / "a.csv").write_text(HEADER + "1,7,2025-10-07 10:00:00,1,5.00,USD\n2,7,2025-10-07 11:00:00,1,3.00,USD\n")
+    (folder / "zero.csv").write_text("")
+    assert exported() == {1: "5.00", 2: "3.00"}
+    before = sorted(sales.read_export(spark, lake).inputFiles())
+    assert exported() == {1: "5.00", 2: "3.00"} and sorted(sales.read_export(spark, lake).inputFiles()) == before
+    (folder / "b.csv").write_text(HEADER + "1,7,2025-10-07 10:00:00,1,9.00,USD\n")
+    assert exported() == {1: "9.00", 2: "3.00"}
+    assert [r.reason for r in spark.read.parquet(lake.errors).collect()] == ["empty_file"]

@@ -50,7 +50,7 @@ from tidewater.functions.time import as_date, previous_utc_day
 from tidewater.operators import assert_constraints, upsert_partitioned
 from tidewater.plans.currency import convert_to_usd, load_rates, read_rates
 from tidewater.session import list_names, new_work_dir, path_exists, use_utc
-from tidewater.sources import read_source_table, register_table, replace_partitions
+from tidewater.sources import read_landing_files, read_landing_lines, read_source_table, register_table, replace_partitions
 from tidewater.sources.tables import rebalanced
 
 STAGING_COLUMNS = ("sale_id", "product_id", "sale_ts", "qty", "amount_src", "currency_src")
@@ -633,6 +633,48 @@ def backfill_job(
     return read_export(spark, lake)
 
 
+def landing_folder_job(
+    spark: SparkSession,
+    root: str,
+    landing_root: str,
+    payloads: DataFrame,
+    rates_base: str = "USD",
+    history: DataFrame | None = None,
+    export_window: tuple[dt.date, dt.date] | None = None,
+) -> DataFrame:
+    """Bring the lake up to date with the CSV files in a landing folder; returns the export.
+
+    Files lie in ``<landing_root>/<yyyy-MM-dd>/`` and stay there. Every day
+    with a ``.csv`` file that the manifest lacks, or holds with another
+    arrival time, is run again from all its files. The manifest is written
+    last, so a run that breaks off is made up for by the next one, and a run
+    without new files changes nothing. Files in folders that name no day are
+    left alone. Into an empty lake, ``history`` is loaded first, and the days
+    from the first to the last of ``export_window`` are exported from it.
+    """
+    use_utc(spark)
+    lake = SalesLake(root)
+    if history is not None and init_fact(spark, lake, history) and export_window is not None:
+        first, last = export_window
+        export_days(spark, lake, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
+    load_rates(spark, payloads, root)
+    landed = new_work_dir(spark, "landed")
+    read_landing_files(spark, landing_root).write.parquet(f"{landed}/files")
+    files = new = spark.read.parquet(f"{landed}/files")
+    if path_exists(spark, lake.manifest):
+        done = spark.read.schema(MANIFEST_DDL).parquet(lake.manifest).select("file_path", "arrived_at")
+        new = files.join(done, ["file_path", "arrived_at"], "left_anti")
+    days = landed_days(new, None, None)
+    if days:
+        read_landing_lines(spark, landing_root, days=days).write.parquet(f"{landed}/lines")
+        lines = spark.read.parquet(f"{landed}/lines")
+        stage_sales(spark, lake, files, lines, days)
+        touched = publish(spark, lake, latest_of_days(spark, lake, days), rates_base)
+        export_days(spark, lake, {*touched, *days})
+        write_manifest(spark, lake, files, lines, days)
+    return read_export(spark, lake)
+
+
 # --------------------------------------------------- runs over a table folder
 
 DEMO_DAY = dt.date(2025, 10, 15)
