@@ -26,12 +26,12 @@ def test_rates_are_broadcast_and_sales_not_shuffled(spark, folder, tmp_path):
 
 
 def test_top_movies_limits_before_the_shuffle(spark, folder):
-    plan = _plan(ratings.top_movies_per_decade(*ratings._silver_from_tables(spark, folder)))
+    plan = _plan(ratings.top_movies_per_decade(*ratings.silver_from_tables(spark, folder)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_ratings_aggregate_per_movie_before_joining(spark, folder):
-    plan = _plan(ratings.avg_rating_per_genre(*ratings._silver_from_tables(spark, folder)))
+    plan = _plan(ratings.avg_rating_per_genre(*ratings.silver_from_tables(spark, folder)))
     join_at = plan.index("Join")
     assert "partial_count" in plan[join_at:], "per-movie partial aggregation must sit below the join"
 
@@ -49,7 +49,7 @@ def test_filters_reach_the_scan(spark, folder):
 def test_no_python_udfs(spark, folder):
     files, lines = sales._landing(spark, folder)
     c, o = orders._curated(spark, folder)
-    r, m = ratings._silver_from_tables(spark, folder)
+    r, m = ratings.silver_from_tables(spark, folder)
     payloads = spark.read.parquet(f"{folder}/fx_payloads.parquet")
     frames = [
         orders.sales_per_customer(c, o),

@@ -432,7 +432,7 @@ def convert_legacy(
 # --------------------------------------------------- runs over a table folder
 
 
-def _silver_from_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def silver_from_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Silver ratings and movies of one full load of the raw tables."""
     use_utc(spark)
     now = dt.datetime.now(dt.timezone.utc)
@@ -443,35 +443,35 @@ def _silver_from_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
 
 def run_avg_rating_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "ratings")
-    return _written(spark, avg_rating_per_genre(*_silver_from_tables(spark, tables_dir)), f"{root}/gold/genre", GENRE_TABLE)
+    return _written(spark, avg_rating_per_genre(*silver_from_tables(spark, tables_dir)), f"{root}/gold/genre", GENRE_TABLE)
 
 
 def run_top_movies_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "ratings")
-    top = top_movies_per_decade(*_silver_from_tables(spark, tables_dir))
+    top = top_movies_per_decade(*silver_from_tables(spark, tables_dir))
     return _written(spark, top, f"{root}/gold/top", TOP_MOVIES_TABLE)
 
 
 def run_rating_distribution_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "ratings")
-    dist = rating_distribution_per_user(_silver_from_tables(spark, tables_dir)[0])
+    dist = rating_distribution_per_user(silver_from_tables(spark, tables_dir)[0])
     return _written(spark, dist, f"{root}/gold/distribution", DISTRIBUTION_TABLE)
 
 
 def run_approx_distinct_raters_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_raters_per_genre(*_silver_from_tables(spark, tables_dir))
+    return approx_distinct_raters_per_genre(*silver_from_tables(spark, tables_dir))
 
 
 def run_movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_genres(_silver_from_tables(spark, tables_dir)[1])
+    return movie_genres(silver_from_tables(spark, tables_dir)[1])
 
 
 def run_movie_decade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_decade_stats(_silver_from_tables(spark, tables_dir)[0])
+    return movie_decade_stats(silver_from_tables(spark, tables_dir)[0])
 
 
 def run_unknown_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unknown_movie_ratings(*_silver_from_tables(spark, tables_dir))
+    return unknown_movie_ratings(*silver_from_tables(spark, tables_dir))
 
 
 def run_genre_report(spark: SparkSession, tables_dir: str) -> DataFrame:
