@@ -109,6 +109,30 @@ def test_benchmark_passages_survive_substitutions(spark, odd_docs):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_passages_match_brute_force(spark):
+    own = random.Random(11)
+    items, texts, expected = [], [], {}
+    for i in range(300):
+        item = own.choices(WORDS, k=own.randint(15, 25))
+        changed = set(own.sample(range(len(item)), own.randint(0, len(item) // 4)))
+        equal = [at not in changed for at in range(len(item))]
+        stretches = [equal[a:b] for a in range(len(item)) for b in range(a + 13, len(item) + 1)]
+        if most := max((sum(s) for s in stretches if sum(s) >= 13 and 5 * sum(s) >= 4 * len(s)), default=0):
+            expected[i, i] = most
+        items.append((i, " ".join(item)))
+        texts.append((i, " ".join(["before"] * 9 + [w if same else "other" for w, same in zip(item, equal)] + ["after"] * 9)))
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.equal_words for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert found == expected and 100 < len(expected) < 300
+
+
+def test_all_passages_of_an_item_are_spanned(spark):
+    item = random.Random(12).choices(WORDS, k=80)
+    text = " ".join(item[:20] + ["other"] * 30 + item[50:])
+    docs, benchmark = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(2, " ".join(item))], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()] == [(1, 2, 0, 79, 30)]
+
+
 def test_licenses_are_found_where_they_are_named(spark, data_root, odd_docs):
     docs = spark.read.parquet(f"{tables_dir(data_root, 'sf0.01')}/documents.parquet")
     found = {r.doc_id for r in licenses.license_notices(docs).select("doc_id").distinct().collect()}

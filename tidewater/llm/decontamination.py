@@ -1,10 +1,11 @@
 """Find passages of a benchmark in documents, tolerating substituted words.
 
-A spaced seed is a mask over consecutive words that ignores some positions, so
-a substituted word breaks only the seeds that look at it. The seeds of all
-benchmark items form a sorted table. Documents are scanned against it; where
-a seed agrees, document and item are laid side by side at that offset, and
-the longest stretch with enough equal words is kept if it is long enough.
+Substituted words cut a passage into runs of equal words. With at most one
+substitute for four equal words, a passage of 13 equal words or more always
+keeps a run of four. So the runs of four words of all benchmark items form a
+sorted table, and documents are scanned against it. Where a run agrees and
+enough words around it do, document and item are laid side by side at that
+offset, and every stretch with enough equal words counts.
 
 The benchmark is taken in blocks of bounded size, each sent to all tasks, and
 documents are never shuffled.
@@ -25,10 +26,9 @@ from pyspark.sql.types import ArrayType, LongType
 from tidewater.llm import textscan as scan
 from tidewater.llm.storage import stored
 
-#: Positions that each mask looks at.
-SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 4, 5, 8, 9))
 MIN_WORDS = 13
-MIN_SIMILARITY = 0.8
+#: Equal words that a passage needs for each substituted one: 80 % are equal.
+EQUAL_PER_SUBSTITUTE = 4
 BLOCK_WORDS = 1_000_000
 ITEM_PART_WORDS = 1024
 
@@ -41,12 +41,17 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield scan.words(data, offsets, between=scan.PUNCTUATION)
 
 
-def _seed_keys(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
-    n = len(hashes) - mask[-1]
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    key = np.full(n, mask[-1] * 64 + len(mask), np.uint64)
-    for at in mask:
+def _sure_run(min_words: int) -> int:
+    """The longest run of equal words that no passage lacks: four, or less if ``min_words`` is below 13."""
+    # n equal words have up to n // 4 substitutes between them, so one more run than that
+    return min(-(-n // (n // EQUAL_PER_SUBSTITUTE + 1)) for n in range(min_words, min_words + 13))
+
+
+def _run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    n = max(0, len(hashes) - size + 1)
+    key = np.zeros(n, np.uint64)
+    for at in range(size):
         key = key * np.uint64(0x9E3779B97F4A7C15) + hashes[at : at + n]
     return scan.mix64(key)
 
@@ -64,48 +69,57 @@ def _item_parts(texts: pa.Array) -> pa.Array:
 
 
 class _Block:
-    """Some benchmark items with their seeds, as every task needs them."""
+    """Some benchmark items with their runs of words, as every task needs them."""
 
-    def __init__(self, items: list[int], words: list[np.ndarray]):
+    def __init__(self, items: list[int], words: list[np.ndarray], min_words: int):
         self.items = np.array(items, np.int64)
         self.words = np.concatenate([np.zeros(0, np.uint64), *words])
         self.at = np.cumsum([0, *map(len, words)])
-        self.tables = []
-        owner = np.repeat(np.arange(len(items)), np.diff(self.at))
-        for mask in SEEDS:
-            keys = _seed_keys(self.words, mask)
-            inside = np.flatnonzero(owner[: len(keys)] == owner[mask[-1] :][: len(keys)])
-            order = inside[np.argsort(keys[inside], kind="stable")]
-            present = np.zeros(1 << 22, bool)
-            present[keys[order] >> np.uint64(42)] = True
-            self.tables.append((mask, keys[order], order, present))
-        self.owner = owner
-
-    def overlaps(self, hashes: np.ndarray, at: np.ndarray, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
+        self.owner = np.repeat(np.arange(len(items)), np.diff(self.at))
+        self.min_words, self.run = min_words, _sure_run(min_words)
+        keys = _run_keys(self.words, self.run)
+        inside = np.flatnonzero(self.owner[: len(keys)] == self.owner[self.run - 1 :][: len(keys)])
+        self.places = inside[np.argsort(keys[inside], kind="stable")]
+        self.keys = keys[self.places]
+        self.present = np.zeros(1 << 22, bool)
+        self.present[self.keys >> np.uint64(42)] = True
+
+    def _agreeing(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the text and of the items where the same run begins, with enough equal words around."""
+        probe = _run_keys(hashes, self.run)
+        near = np.flatnonzero(self.present[probe >> np.uint64(42)])
+        low, high = np.searchsorted(self.keys, probe[near], "left"), np.searchsorted(self.keys, probe[near], "right")
+        n = high - low
+        place = self.places[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+        word = np.repeat(near, n)
+        # one half of a passage is no less equal than the whole, so some part of less than this many words is a passage too
+        reach = 2 * -(-self.min_words * (EQUAL_PER_SUBSTITUTE + 1) // EQUAL_PER_SUBSTITUTE) + 1
+        equal = np.zeros(len(word), np.int64)
+        for step in range(-reach, reach) if len(word) else ():
+            equal += hashes.take(word + step, mode="clip") == self.words.take(place + step, mode="clip")
+        enough = equal >= self.min_words
+        return word[enough], place[enough]
+
+    def overlaps(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, first and last word in the row, equal words."""
-        found = []
-        for mask, keys, places, present in self.tables:
-            probe = _seed_keys(hashes, mask)
-            near = np.flatnonzero(present[probe >> np.uint64(42)])
-            low, high = np.searchsorted(keys, probe[near], "left"), np.searchsorted(keys, probe[near], "right")
-            n = high - low
-            place = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            word = np.repeat(near, n)
-            part = self.owner[places[place]]
-            found.append(np.stack([part, word - (places[place] - self.at[part]), np.searchsorted(at, word, "right") - 1]))
-        if not sum(x.shape[1] for x in found):
+        word, place = self._agreeing(hashes)
+        if not len(word):
             return
-        for part, offset, row in np.unique(np.concatenate(found, axis=1), axis=1).T:
+        part = self.owner[place]
+        sides = np.stack([part, word - (place - self.at[part]), np.searchsorted(at, word, "right") - 1])
+        for part, offset, row in np.unique(sides, axis=1).T:
             item = self.words[self.at[part] : self.at[part + 1]]
             first, last = max(at[row], offset), min(at[row + 1], offset + len(item))
             equal = hashes[first:last] == item[first - offset : last - offset]
-            # the best stretch: a substituted word costs as much as four equal ones earn
-            score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -MIN_SIMILARITY / (1 - MIN_SIMILARITY)))])
-            lowest = np.minimum.accumulate(score)
-            end = int(np.argmax(score - lowest))
-            start = int(np.flatnonzero(score[: end + 1] == lowest[end])[-1])
-            if (n := int(equal[start:end].sum())) >= min_words:
-                yield int(row), int(self.items[part]), int(first + start - at[row]), int(first + end - 1 - at[row]), n
+            # a stretch has enough equal words if the score is no lower at its end than at its start
+            score = np.cumsum([0, *np.where(equal, 1, -EQUAL_PER_SUBSTITUTE)])
+            ends = len(equal) - np.searchsorted(np.maximum.accumulate(score[::-1]), score)  # the last such end of every start
+            before = np.cumsum([0, *equal])
+            n = before[ends] - before
+            starts = np.flatnonzero(n >= self.min_words)
+            if len(starts):
+                held = first - at[row] + starts[0] + np.flatnonzero(equal[starts[0] : ends[starts].max()])
+                yield int(row), int(self.items[part]), int(held[0]), int(held[-1]), int(n.max())
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -114,7 +128,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     Words are runs of letters and digits, lower-cased. Of a passage, at least
     80 % of the words are equal, position by position. Returns ``doc_id,
     item_id, first_word, last_word, equal_words`` with one row for each
-    document and item, spanning all their passages. Null and empty texts
+    document and item, spanning all their passages; ``equal_words`` is that of
+    the passage with the most. Null and empty texts
     overlap with nothing, and neither does an item of fewer than
     ``min_words`` words, which could occur anywhere.
     """
@@ -127,14 +142,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     for number in range(blocks):
         rows = parts.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toArrow()
         words = [np.array(w, np.int64).view(np.uint64) for w in rows["words"].to_pylist()]
-        block = spark.sparkContext.broadcast(_Block(rows["item_id"].to_pylist(), words))
+        block = spark.sparkContext.broadcast(_Block(rows["item_id"].to_pylist(), words, min_words))
 
         def scan_block(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 row, out = 0, []
                 ids = batch.column("doc_id").to_pylist()
                 for hashes, at in _words(batch.column("text")):
-                    out += [(ids[row + r], *rest) for r, *rest in block.value.overlaps(hashes, at, min_words)]
+                    out += [(ids[row + r], *rest) for r, *rest in block.value.overlaps(hashes, at)]
                     row += len(at) - 1
                 names = ["doc_id", "item_id", "first_word", "last_word", "equal_words"]
                 columns = zip(*out) if out else [[]] * 5
