@@ -136,10 +136,18 @@ def test_all_passages_of_an_item_are_spanned(spark):
 def test_licenses_are_found_where_they_are_named(spark, data_root, odd_docs):
     docs = spark.read.parquet(f"{tables_dir(data_root, 'sf0.01')}/documents.parquet")
     found = {r.doc_id for r in licenses.license_notices(docs).select("doc_id").distinct().collect()}
-    assert found == {r.doc_id for r in docs.where("text rlike '(?i)licen[sc]e'").collect()} and found
+    assert found == {r.doc_id for r in docs.where("text rlike '(?i)licen[sc]e|all rights reserved'").collect()} and found
     assert licenses.license_notices(odd_docs).count() == 0
 
 
+def test_every_notice_is_found_whatever_its_length(spark):
+    texts = [(i, f"one two three. {text.upper()}! Four five") for i, (_, text) in enumerate(licenses.NOTICES)]
+    rows = licenses.license_notices(spark.createDataFrame([*texts, (99, "All rights were reserved. Rights reserved")], "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.license): (r.first_word, r.containment) for r in rows}
+    assert {(i, name): (3, 1.0) for i, (name, _) in enumerate(licenses.NOTICES)}.items() <= found.items()
+    assert 99 not in {r.doc_id for r in rows}
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_root, odd_docs):
     folder = tables_dir(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -6,6 +6,9 @@ document's windows begin at every second shingle and a notice's at every one, so
 a verbatim copy is always retrieved; of an edited copy, each window of
 similarity J is found with a probability of 1 - (1 - J)**4. What is retrieved
 counts only if the text near the hit contains enough of the notice's shingles.
+
+A notice of fewer than five words is one shingle of its own length. It is looked
+up wherever its first word stands.
 """
 
 from __future__ import annotations
@@ -37,6 +40,17 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    ("MIT", "MIT License"),
+    ("MIT", "Licensed under MIT"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("GPL-3.0", "GNU GPL version 3"),
+    ("GPL-2.0", "GNU GPL version 2"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("BSD", "BSD 2-Clause License"),
+    ("BSD", "BSD 3-Clause License"),
 ]
 
 
@@ -45,17 +59,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of all runs of five words; words are runs of letters and digits, lower-cased."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+def _words(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def _shingle(words: Column, at: Column, size: Column | int) -> Column:
+    return F.xxhash64(F.slice(words, at, size))
 
-    def runs(w: Column) -> Column:
-        last = F.size(w) - (SHINGLE_WORDS - 1)
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))).otherwise(
-            F.array().cast("array<bigint>")
-        )
 
-    return _once(words, runs)
+def _shingles(words: Column, size: Column | int = SHINGLE_WORDS) -> Column:
+    """Hashes of all runs of ``size`` words."""
+    last = F.size(words) - size + 1
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: _shingle(words, i, size))).otherwise(F.array().cast("array<bigint>"))
 
 
 def _band(window: Column, band: int) -> Column:
@@ -80,11 +96,17 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
     ``containment`` is the largest share of a notice's shingles found together,
     at least 0.8, and ``first_word`` where the first such place begins. A
     document may name several licenses or, like a null or empty text, none. A
-    notice needs five words. Repeated rows of a ``doc_id`` count as one.
+    notice of fewer than five words counts only if it is there word for word.
+    Repeated rows of a ``doc_id`` count as one.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)], "notice int, license string, text string")
-    known = known.select("notice", "license", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0)
+    known = known.select("notice", "license", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    known = known.withColumn("shingles", _shingles(F.col("words"), F.least(F.size("words"), F.lit(SHINGLE_WORDS))))
+    short: dict[int, list[tuple[str, int]]] = {}
+    for row in known.where(F.size("words") < SHINGLE_WORDS).collect():
+        short.setdefault(len(row.words), []).append((row.words[0], row.shingles[0]))
+    known = known.drop("words")
     bands = _notice_bands(known)
     keys: dict[tuple[int, int], list[int]] = {}
     for row in bands.collect():  # a few hundred values, set by the notices alone
@@ -107,7 +129,19 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
         place = lambda i: F.struct(i.alias("at"), first(i).alias("first"), F.slice(s, first(i), 2 * reach).alias("around"))
         return F.transform(F.array_distinct(F.array_compact(F.concat(alone, windows))), place)
 
-    found = docs.select("doc_id", F.explode(_once(shingles(F.col("text")), hits)).alias("hit")).select("doc_id", "hit.*")
+    def short_hits(words: Column, size: int) -> Column:
+        """Where a notice of ``size`` words stands, in the form of :func:`hits`."""
+        firsts, whole = map(set, zip(*short[size]))
+
+        def place(word: Column, i: Column) -> Column:
+            shingle = _shingle(words, i + 1, size)
+            found = F.struct((i + 1).alias("at"), (i + 1).alias("first"), F.array(shingle).alias("around"))
+            return F.when(word.isin(firsts) & shingle.isin(whole), found)
+
+        return F.array_compact(F.transform(words, place))
+
+    all_hits = _once(_words(F.col("text")), lambda w: F.concat(_once(_shingles(w), hits), *(short_hits(w, size) for size in short)))
+    found = docs.select("doc_id", F.explode(all_hits).alias("hit")).select("doc_id", "hit.*")
     own = F.array(
         *(
             F.struct(F.lit(w).alias("window"), F.lit(n).alias("band"), _band(F.slice("around", F.col("at") - F.col("first") + 1, w), b).alias("key"))
