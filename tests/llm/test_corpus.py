@@ -93,6 +93,22 @@ def test_packing_places_every_token_without_conflict(odd_docs):
         assert sum(r.n_tokens for r in held) == held[0].sequence_tokens <= 1000 and len(named) == len(set(named))
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    base = random.Random(13).choices(WORDS, k=100)
+    texts = [" ".join(base), " ".join(base).upper(), *(" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 4)), "another text"]
+    rows = [(i, text, "en", None, None) for i, text in enumerate(texts)]
+    spark.createDataFrame([*rows, (0, texts[2], "en", None, None)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = packing.run_packed_sequences(spark, str(tmp_path)).collect()
+    copies = [r.sequence for r in placed if r.doc_id != 6]
+    assert len(placed) == 8 and len(set(copies)) == len(copies) == 7
+
+
+def test_repeated_long_rows_fill_sequences_of_their_own(spark):
+    docs = spark.createDataFrame([(1, None, "a", 25)] * 2, "doc_id long, source string, cluster string, n_tokens long")
+    rows = packing.pack(docs, 10).collect()
+    assert len({r.sequence for r in rows}) == len(rows) == 6
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     # 6 and 5 stand alone; 4 would fill the first but shares its source; 3 fits the fullest that is free of it
     assert packing.best_fit([6, 5, 4, 3], ["a", "b", "a", "c"], [1, 2, 3, 4], 10) == [0, 1, 1, 0]

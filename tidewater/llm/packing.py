@@ -14,9 +14,10 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.storage import stored
 from tidewater.llm.token_counts import token_count
 
@@ -68,15 +69,18 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GRO
     """
     docs = stored(docs.select("doc_id", "source", "cluster", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("size")), "lengths")
     full = F.floor(F.col("size") / capacity)
+    # rows that agree in all columns are numbered, so that each has sequences of its own
+    salt, equal_rows = F.xxhash64("cluster", "source", "size"), Window.partitionBy(*docs.columns).orderBy("doc_id")
     whole = (
         docs.where(full > 0)
-        .select("doc_id", F.explode(F.sequence(F.lit(0), full - 1)).alias("piece"), F.xxhash64("cluster", "source").alias("salt"))
+        .withColumn("row", F.row_number().over(equal_rows))
+        .select("doc_id", "row", F.explode(F.sequence(F.lit(0), full - 1)).alias("piece"), salt.alias("salt"))
         .select(
             "doc_id",
             "piece",
             (F.col("piece") * capacity).alias("first_token"),
             F.lit(capacity).cast("long").alias("n_tokens"),
-            F.concat_ws("-", F.lit("whole"), "doc_id", F.hex("salt"), "piece").alias("sequence"),
+            F.concat_ws("-", F.lit("whole"), "doc_id", F.hex("salt"), "row", "piece").alias("sequence"),
             F.lit(capacity).cast("long").alias("sequence_tokens"),
         )
     )
@@ -111,11 +115,24 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GRO
     return packed.unionByName(whole).unionByName(nothing)
 
 
+def _measured(docs: DataFrame, vocabulary: str | None) -> DataFrame:
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), token_count("text", vocabulary).alias("n_tokens"))
+
+
 def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """:func:`pack` documents by their token counts, exact copies being one cluster."""
-    return pack(docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), token_count("text", vocabulary).alias("n_tokens")))
+    """:func:`pack` documents without near copies by their token counts, exact copies being one cluster."""
+    return pack(_measured(docs, vocabulary))
+
+
+def pack_with_near_copies(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """:func:`pack` documents by their token counts, each near-duplicate group being one cluster."""
+    # grouped by text and not by id, as rows may repeat an id or have none
+    groups = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("cluster"), "component_id").dropDuplicates(["cluster"])
+    measured = _measured(docs, vocabulary).join(groups, "cluster", "left")
+    return pack(measured.select("doc_id", "source", F.col("component_id").alias("cluster"), "n_tokens"))
 
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return pack_with_near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"))
