@@ -28,8 +28,8 @@ SEED = 42
 TRANSFORMED_PERCENT = 50
 SUFFIX_FIRST_PERCENT = 80
 PIECE_WORDS = 4096
-#: Tasks for each one that reads the documents, so that a task sorts little at once.
-TASKS_PER_READER = 2
+#: Text that a task sorts at once. Stored documents are compressed, so their partitions say little about it.
+TASK_BYTES = 64 << 20
 
 #: What a mark announces, by the part's place in the original text.
 MARKS = {b"<P>": 0, b"<M>": 1, b"<S>": 2}
@@ -121,7 +121,8 @@ def fill_in_middle(docs: DataFrame, seed: int = SEED) -> DataFrame:
     a null id draws like an empty one, and equal rows give equal examples.
     """
     rows = docs.select("doc_id", "text").rdd
-    tasks = rows.getNumPartitions() * TASKS_PER_READER
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(rows.getNumPartitions(), -(-size // TASK_BYTES))
     keyed = rows.mapPartitions(lambda part: (piece for row in part for piece in pieces(*row, seed)))
     outputs = keyed.repartitionAndSortWithinPartitions(tasks, _by_document).mapPartitions(_assembled, preservesPartitioning=True)
     texts = outputs.repartitionAndSortWithinPartitions(tasks, _by_document).mapPartitions(_restored)
