@@ -1,6 +1,13 @@
 """DataFrame-to-DataFrame building blocks shared by the flows."""
 
-from tidewater.operators.checks import ConstraintViolation, assert_constraints, constraint_violations, differing_rows
+from tidewater.operators.checks import (
+    ConstraintViolation,
+    assert_constraints,
+    assert_no_nulls,
+    constraint_violations,
+    differing_rows,
+    null_counts,
+)
 from tidewater.operators.dedup import deduplicate
 from tidewater.operators.merge import merged_rows, upsert_partitioned
 from tidewater.operators.ranking import top_k, top_n_per_group
@@ -8,10 +15,12 @@ from tidewater.operators.ranking import top_k, top_n_per_group
 __all__ = [
     "ConstraintViolation",
     "assert_constraints",
+    "assert_no_nulls",
     "constraint_violations",
     "deduplicate",
     "differing_rows",
     "merged_rows",
+    "null_counts",
     "top_k",
     "top_n_per_group",
     "upsert_partitioned",

@@ -1,10 +1,10 @@
-"""Key and NOT NULL checks run before a table is written."""
+"""Key and NOT NULL checks, before a table is written or while it is."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,18 @@ def assert_constraints(df: DataFrame, key: Sequence[str], not_null: Sequence[str
         raise ConstraintViolation(f"{table}: {details}")
 
 
+def null_counts(columns: Sequence[str]) -> dict[str, Column]:
+    """Aggregates that count the NULLs of each column, for a write to gather on the way."""
+    return {f"null_{c}": F.count_if(F.col(c).isNull()) for c in columns}
+
+
+def assert_no_nulls(counted: dict[str, int], columns: Sequence[str], table: str = "table") -> None:
+    """Raise ConstraintViolation if any of the gathered :func:`null_counts` is not 0."""
+    found = [f"null_value {c} x{counted[f'null_{c}']}" for c in columns if counted[f"null_{c}"]]
+    if found:
+        raise ConstraintViolation(f"{table}: {'; '.join(found)}")
+
+
 def differing_rows(old: DataFrame, new: DataFrame, inexact: Sequence[str] = (), tolerance: float = 1e-9) -> DataFrame:
     """Compare two tables row by row: one row with ``row_count`` of the new one and ``n_differing``.
 

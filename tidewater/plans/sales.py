@@ -33,7 +33,7 @@ import datetime as dt
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -47,7 +47,7 @@ from tidewater.functions import (
     to_iso_timestamp_ntz,
 )
 from tidewater.functions.time import as_date, previous_utc_day
-from tidewater.operators import assert_constraints, upsert_partitioned
+from tidewater.operators import assert_constraints, assert_no_nulls, null_counts, upsert_partitioned
 from tidewater.plans.currency import convert_to_usd, load_rates, read_rates
 from tidewater.session import list_names, new_work_dir, path_exists, use_utc
 from tidewater.sources import read_landing_files, read_landing_lines, read_source_table, register_table, replace_partitions
@@ -65,8 +65,8 @@ ERRORS_DDL = "file_path string, line_no int, reason string, proc_date date"
 AUDIT_DDL = "step string, proc_date date, row_count bigint, started_at timestamp, duration_ms bigint"
 EXPORT_PARTS = ("year", "month", "day")
 
-VERSION_COLUMNS = (*STAGING_COLUMNS, "arrived_at", "line_no", "file_path", "proc_date")
-VERSIONS_DDL = f"{STAGING_DDL}, arrived_at timestamp, line_no int, file_path string, proc_date date"
+LANDED_COLUMNS = (*STAGING_COLUMNS, "arrived_at", "line_no", "file_path", "reason", "id_block", "proc_date")
+LANDED_DDL = f"{STAGING_DDL}, arrived_at timestamp, line_no int, file_path string, reason string, id_block bigint, proc_date date"
 STAGING_TABLE = "dw.stg_sales"
 FACT_TABLE = "dw.fact_sales"
 ERRORS_TABLE = "dw.staging_errors"
@@ -74,16 +74,21 @@ MANIFEST_TABLE = "dw.landing_manifest"
 
 
 class SalesLake:
-    """Folder layout of one sales lake below ``root``."""
+    """Folder layout of one sales lake below ``root``.
 
-    def __init__(self, root: str):
+    Landed lines are kept in blocks of ``sales_per_block`` consecutive sale ids,
+    a number that stays the same for the life of a lake.
+    """
+
+    def __init__(self, root: str, sales_per_block: int = 1 << 24):
         self.root = root.rstrip("/")
+        self.sales_per_block = sales_per_block
         self.manifest = f"{self.root}/landing/manifest"
         self.staging = f"{self.root}/dw/stg_sales"
         self.errors = f"{self.root}/dw/staging_errors"
         self.fact = f"{self.root}/dw/fact_sales"
         self.export = f"{self.root}/gold/sales"
-        self.versions = f"{self.root}/dw/landed_versions"
+        self.landed = f"{self.root}/dw/landed_lines"
         self.audit = f"{self.root}/audit/etl_audit"
 
 
@@ -356,9 +361,12 @@ def read_staging(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date] |
     return df.select(*STAGING_COLUMNS)
 
 
-def read_versions(spark: SparkSession, lake: SalesLake) -> DataFrame:
-    """Valid landed line versions of every staged day."""
-    return spark.read.schema(VERSIONS_DDL).parquet(lake.versions).select(*VERSION_COLUMNS)
+def read_landed(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Typed lines of every staged day, or of some days. Refused lines have no ``id_block``."""
+    df = spark.read.schema(LANDED_DDL).parquet(lake.landed)
+    if days is not None:
+        df = df.where(F.col("proc_date").isin(list(days)))
+    return df.select(*LANDED_COLUMNS)
 
 
 def read_export(spark: SparkSession, lake: SalesLake) -> DataFrame:
@@ -381,41 +389,54 @@ def init_fact(spark: SparkSession, lake: SalesLake, history: DataFrame) -> bool:
     return True
 
 
-def write_manifest(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> DataFrame:
-    """Triage the days' files: manifest rows, empty files routed to errors."""
+def write_manifest(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> int:
+    """Triage the days' files: manifest rows, empty files routed to errors. Returns the number of files.
+
+    Jobs write it last, so it lists only files whose sales have reached the export.
+    """
     manifest = triage_landing(files, lines, days)
     rows = manifest.select("file_path", "arrived_at", "n_bytes", "n_rows", "route", "proc_date")
-    replace_partitions(spark, rows, lake.manifest, "proc_date", days, reads_target=False)
+    written = replace_partitions(spark, rows, lake.manifest, "proc_date", days)
     register_table(spark, MANIFEST_TABLE, lake.manifest, columns_ddl=MANIFEST_DDL, partition_by=["proc_date"])
-    return spark.read.schema(MANIFEST_DDL).parquet(lake.manifest).where(F.col("proc_date").isin(list(days)))
+    return written["n_rows"]
 
 
-def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> DataFrame:
-    """Replace the days in the staging table (even when empty) and their errors.
-
-    The days' valid line versions (with their arrival order) are kept in
-    ``landed_versions``, so later merges can pick a sale's latest version
-    across days without parsing old files again. Key and NOT NULL are
-    checked before anything is written. The days' lines
-    are parsed once and kept for the three uses (rows, errors, checks); a
-    lost cached block is simply recomputed.
+def land_lines(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> None:
+    """Parse the days' lines and keep them typed, refused ones included, replacing those days.
+
+    This is the only pass over the text. Valid lines lie in blocks of sale ids,
+    so a later run finds other versions of its sales without reading all days.
+    """
+    block = F.when(F.col("reason").isNull(), F.expr(f"sale_id DIV {lake.sales_per_block}"))
+    rows = parse_lines(files, lines, days).withColumn("id_block", block).select(*LANDED_COLUMNS)
+    replace_partitions(spark, rows, lake.landed, ("id_block", "proc_date"), days)
+
+
+def stage_days(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> int:
+    """Replace the days in the staging table (even when empty) and their errors; returns the rows staged.
+
+    A sale id is unique in a day by the way rows are chosen. NULL values are
+    counted while the rows are written, and any of them stops the run before
+    the fact table is touched.
     """
     days = list(days)
-    parsed = parse_lines(files, lines, days).persist()
-    try:
-        rows = latest_versions(valid_lines(parsed), per_day=True).withColumn(PARTITION, F.to_date("sale_ts"))
-        assert_constraints(rows, [PARTITION, "sale_id"], STAGING_COLUMNS, table=STAGING_TABLE)
-        errors = staging_errors(files, lines, days, parsed).select("file_path", "line_no", "reason", "proc_date")
-        replace_partitions(spark, errors, lake.errors, "proc_date", days, reads_target=False)
-        register_table(spark, ERRORS_TABLE, lake.errors, columns_ddl=ERRORS_DDL, partition_by=["proc_date"])
-        replace_partitions(spark, rows, lake.staging, PARTITION, days, reads_target=False)
-        versions = valid_lines(parsed).select(*VERSION_COLUMNS)
-        replace_partitions(spark, versions, lake.versions, "proc_date", days, reads_target=False)
-        register_table(
-            spark, STAGING_TABLE, lake.staging, columns_ddl=f"{STAGING_DDL}, {PARTITION} date", partition_by=[PARTITION]
-        )
-    finally:
-        parsed.unpersist()
+    land_lines(spark, lake, files, lines, days)
+    landed = read_landed(spark, lake, days)
+    errors = staging_errors(files, landed, days, landed).select("file_path", "line_no", "reason", "proc_date")
+    replace_partitions(spark, errors, lake.errors, "proc_date", days)
+    register_table(spark, ERRORS_TABLE, lake.errors, columns_ddl=ERRORS_DDL, partition_by=["proc_date"])
+    rows = latest_versions(landed.where("id_block IS NOT NULL"), per_day=True).withColumn(PARTITION, F.to_date("sale_ts"))
+    staged = replace_partitions(spark, rows, lake.staging, PARTITION, days, null_counts(STAGING_COLUMNS))
+    assert_no_nulls(staged, STAGING_COLUMNS, table=STAGING_TABLE)
+    register_table(
+        spark, STAGING_TABLE, lake.staging, columns_ddl=f"{STAGING_DDL}, {PARTITION} date", partition_by=[PARTITION]
+    )
+    return staged["n_rows"]
+
+
+def stage_sales(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days) -> DataFrame:
+    """:func:`stage_days`, returning the days' staged rows."""
+    stage_days(spark, lake, files, lines, days)
     return read_staging(spark, lake, days)
 
 
@@ -423,11 +444,13 @@ def latest_of_days(spark: SparkSession, lake: SalesLake, days: Sequence[dt.date]
     """Latest version, over all staged days, of every sale landed on ``days``.
 
     Publishing these makes the order of runs irrelevant: an old day that runs
-    again can't bring back a version that a later day has replaced.
+    again can't bring back a version that a later day has replaced. Only the
+    blocks that hold sales of these days are read.
     """
-    versions = read_versions(spark, lake)
-    sales = versions.where(F.col("proc_date").isin(list(days))).select("sale_id").distinct()
-    return latest_versions(versions.join(sales, "sale_id", "left_semi"), per_day=False)
+    sales = read_landed(spark, lake, days).where("id_block IS NOT NULL")
+    blocks = [r.id_block for r in sales.select("id_block").distinct().collect()]
+    versions = read_landed(spark, lake).where(F.col("id_block").isin(blocks))
+    return latest_versions(versions.join(sales.select("sale_id").distinct(), "sale_id", "left_semi"), per_day=False)
 
 
 def publish(spark: SparkSession, lake: SalesLake, source: DataFrame, rates_base: str) -> list:
@@ -479,10 +502,24 @@ def export_days(spark: SparkSession, lake: SalesLake, days) -> None:
         empty.write.parquet(lake.export)
 
 
-def export_day(spark: SparkSession, lake: SalesLake, day: dt.date) -> None:
-    """Replace one day's export folder with that day's fact rows (empty if none)."""
-    rows = read_fact(spark, lake, [day])
+def export_day(spark: SparkSession, lake: SalesLake, day: dt.date) -> int:
+    """Replace one day's export folder with that day's fact rows (empty if none); returns their number."""
+    written = Observation()
+    rows = read_fact(spark, lake, [day]).observe(written, F.count(F.lit(1)).alias("n_rows"))
     rows.write.mode("overwrite").parquet(_export_dir(lake, day))
+    return written.get["n_rows"]
+
+
+def export_missing(spark: SparkSession, lake: SalesLake, first: dt.date, last: dt.date) -> None:
+    """Export the days of a period whose folders don't hold what the fact table does.
+
+    After a finished run that is none, so calling this first makes up for a run that broke off.
+    """
+    if path_exists(spark, lake.export):
+        drift = fact_export_drift(spark, lake).where(F.col("sale_day").between(first, last))
+        export_days(spark, lake, [r.sale_day for r in drift.collect()])
+    else:
+        export_days(spark, lake, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
 
 
 def fact_export_drift(spark: SparkSession, lake: SalesLake) -> DataFrame:
@@ -538,13 +575,13 @@ class StepLog:
         self.proc_date = proc_date
         self.rows: list[tuple] = []
 
-    def run(self, step: str, fn, count):
+    def run(self, step: str, fn) -> int:
+        """Run a step that returns the number of its rows."""
         started = dt.datetime.now(dt.timezone.utc)
         t0 = time.monotonic()
-        result = fn()
-        n = int(count(result))
+        n = int(fn())
         self.rows.append((step, self.proc_date, n, started.replace(tzinfo=None), int((time.monotonic() - t0) * 1000)))
-        return result
+        return n
 
 
 def sales_day_job(
@@ -559,10 +596,12 @@ def sales_day_job(
 ) -> DataFrame:
     """The whole daily job for one processing day; safe to rerun.
 
-    Triage the day's files, load all rate payloads, stage the day, convert
-    and merge the latest versions of its sales into the fact table, export the
-    day and every other day that changed. Each step writes its own tables, and a failing step raises before later tables are touched.
-    Appends one audit row per step. Returns the day's export.
+    Load all rate payloads, stage the day, convert and merge the latest
+    versions of its sales into the fact table, export the day and every other
+    day that changed, and list the day's files in the manifest. Each step
+    writes its own tables, and a failing step raises before later tables are
+    touched. Appends one audit row per step, with counts that the steps gather
+    while writing. Returns the day's export.
     """
     use_utc(spark)
     day = as_date(proc_date) if proc_date is not None else previous_utc_day()
@@ -570,13 +609,21 @@ def sales_day_job(
     if history is not None:
         init_fact(spark, lake, history)
     log = StepLog(day)
-    log.run("triage", lambda: write_manifest(spark, lake, files, lines, [day]), lambda df: df.count())
-    log.run("load_rates", lambda: load_rates(spark, payloads, root), lambda df: df.count())
-    staged = log.run("stage", lambda: stage_sales(spark, lake, files, lines, [day]), lambda df: df.count())
-    latest = latest_of_days(spark, lake, [day])
-    touched = log.run("publish", lambda: publish(spark, lake, latest, rates_base), lambda _: staged.count())
-    export = lambda: (export_day(spark, lake, day), export_days(spark, lake, set(touched) - {day}))
-    log.run("export", export, lambda _: spark.read.parquet(_export_dir(lake, day)).count())
+    touched = set()
+
+    def publish_day() -> int:
+        touched.update(publish(spark, lake, latest_of_days(spark, lake, [day]), rates_base))
+        return n_staged
+
+    def export() -> int:
+        export_days(spark, lake, touched - {day})
+        return export_day(spark, lake, day)
+
+    log.run("load_rates", lambda: load_rates(spark, payloads, root).count())
+    n_staged = log.run("stage", lambda: stage_days(spark, lake, files, lines, [day]))
+    log.run("publish", publish_day)
+    log.run("export", export)
+    log.run("triage", lambda: write_manifest(spark, lake, files, read_landed(spark, lake, [day]), [day]))
     audit = spark.createDataFrame(log.rows, AUDIT_DDL)
     audit.write.mode("append").parquet(lake.audit)
     register_table(spark, "dw.etl_audit", lake.audit)
@@ -623,16 +670,31 @@ def backfill_job(
     if history is not None:
         init_fact(spark, lake, history)
     days = landed_days(files, first_day, last_day)
-    write_manifest(spark, lake, files, lines, days)
     load_rates(spark, payloads, root)
-    stage_sales(spark, lake, files, lines, days)
-    versions = read_versions(spark, lake).where(F.col("proc_date").isin(days))
+    stage_days(spark, lake, files, lines, days)
+    versions = read_landed(spark, lake, days).where("id_block IS NOT NULL")
     publish(spark, lake, latest_versions(versions, per_day=False), rates_base)
     calendar = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     export_days(spark, lake, calendar)
+    write_manifest(spark, lake, files, read_landed(spark, lake, days), days)
     return read_export(spark, lake)
 
 
+def load_days(spark: SparkSession, lake: SalesLake, files: DataFrame, lines: DataFrame, days: Sequence[dt.date], rates_base: str) -> None:
+    """Bring staging, fact table, export and manifest up to date with all files of some days."""
+    stage_days(spark, lake, files, lines, days)
+    touched = publish(spark, lake, latest_of_days(spark, lake, days), rates_base)
+    export_days(spark, lake, {*touched, *days})
+    write_manifest(spark, lake, files, read_landed(spark, lake, days), days)
+
+
+def listed_files(spark: SparkSession, lake: SalesLake) -> DataFrame:
+    """``file_path, arrived_at`` of the files whose sales have reached the export."""
+    if not path_exists(spark, lake.manifest):
+        return spark.createDataFrame([], "file_path string, arrived_at timestamp")
+    return spark.read.schema(MANIFEST_DDL).parquet(lake.manifest).select("file_path", "arrived_at")
+
+
 def landing_folder_job(
     spark: SparkSession,
     root: str,
@@ -649,29 +711,23 @@ def landing_folder_job(
     arrival time, is run again from all its files. The manifest is written
     last, so a run that breaks off is made up for by the next one, and a run
     without new files changes nothing. Files in folders that name no day are
-    left alone. Into an empty lake, ``history`` is loaded first, and the days
-    from the first to the last of ``export_window`` are exported from it.
+    left alone. Into an empty lake, ``history`` is loaded first, and days from
+    the first to the last of ``export_window`` that lack their rows in the
+    export are exported.
     """
     use_utc(spark)
     lake = SalesLake(root)
-    if history is not None and init_fact(spark, lake, history) and export_window is not None:
-        first, last = export_window
-        export_days(spark, lake, [first + dt.timedelta(days=i) for i in range((last - first).days + 1)])
+    if history is not None:
+        init_fact(spark, lake, history)
+    if export_window is not None:
+        export_missing(spark, lake, *export_window)
     load_rates(spark, payloads, root)
-    landed = new_work_dir(spark, "landed")
-    read_landing_files(spark, landing_root).write.parquet(f"{landed}/files")
-    files = new = spark.read.parquet(f"{landed}/files")
-    if path_exists(spark, lake.manifest):
-        done = spark.read.schema(MANIFEST_DDL).parquet(lake.manifest).select("file_path", "arrived_at")
-        new = files.join(done, ["file_path", "arrived_at"], "left_anti")
-    days = landed_days(new, None, None)
+    listing = new_work_dir(spark, "landing-files")
+    read_landing_files(spark, landing_root).write.parquet(listing)
+    files = spark.read.parquet(listing)
+    days = landed_days(files.join(listed_files(spark, lake), ["file_path", "arrived_at"], "left_anti"), None, None)
     if days:
-        read_landing_lines(spark, landing_root, days=days).write.parquet(f"{landed}/lines")
-        lines = spark.read.parquet(f"{landed}/lines")
-        stage_sales(spark, lake, files, lines, days)
-        touched = publish(spark, lake, latest_of_days(spark, lake, days), rates_base)
-        export_days(spark, lake, {*touched, *days})
-        write_manifest(spark, lake, files, lines, days)
+        load_days(spark, lake, files, read_landing_lines(spark, landing_root, days=days), days, rates_base)
     return read_export(spark, lake)
 
 

@@ -58,6 +58,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def partition_names(spark: SparkSession, path: str, levels: int = 1) -> list[str]:
+    """Partition folders of a table, such as ``day=2025-10-07`` (empty if absent)."""
+    fs, root = _hadoop_path(spark, path)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "/".join(["*=*"] * levels))
+    found = [str(status.getPath()) for status in fs.globStatus(pattern) or []]
+    return ["/".join(name.split("/")[-levels:]) for name in found]
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str = "scratch"):
     """A scratch folder in the shared area, removed after successful use.

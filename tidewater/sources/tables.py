@@ -1,21 +1,19 @@
 """Lake tables: writes, catalog names, views and partition replacement.
 
 Tables are Parquet folders addressed by path and optionally given a catalog
-name. Parquet has no MERGE or DELETE, and overwriting a folder that the same
-plan reads would delete the input first, so changing a table means writing
-the new contents of the touched partitions to a scratch folder and then
-swapping those partitions in with a dynamic partition overwrite.
+name. Parquet has no MERGE or DELETE, so changing a table means writing the
+new contents of its touched partitions with a dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.session import list_names, path_exists, scratch, shared_dir
+from tidewater.session import list_names, partition_names, path_exists, scratch, shared_dir
 
 RUN_MODES = {"full": "overwrite", "incremental": "append"}
 
@@ -157,10 +155,6 @@ def ensure_table(
     return created
 
 
-def _partition_dir(path: str, column: str, value) -> str:
-    return f"{path.rstrip('/')}/{column}={value}"
-
-
 def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Replace a small, unpartitioned table whose new rows may read the old ones."""
     if not list_names(spark, path):
@@ -171,57 +165,56 @@ def replace_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
         spark.read.schema(rows.schema).parquet(tmp).write.mode("overwrite").parquet(path)
 
 
+def _partition_name(columns: Sequence[str]) -> Column:
+    """Folder of a row's partition below its table, such as ``block=3/day=2025-10-07``."""
+    value = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), value(c)) for c in columns])
+
+
 def replace_partitions(
     spark: SparkSession,
     rows: DataFrame,
     path: str,
-    partition_col: str,
+    partition_by: str | Sequence[str],
     touched: Iterable,
-    reads_target: bool = True,
-) -> None:
-    """Make each touched partition of a table hold exactly ``rows``' share.
-
-    When ``rows`` reads the table itself (``reads_target``) it is first
-    materialized in a scratch folder, since Spark refuses to overwrite a
-    path that the same plan reads. Existing partitions in ``touched`` that
-    receive no row are emptied, because a dynamic overwrite leaves absent
-    partitions alone. Partitions not in ``touched`` are never rewritten.
+    counts: dict[str, Column] | None = None,
+) -> dict[str, int]:
+    """Make the touched part of a table hold exactly ``rows``; returns ``counts``, gathered while writing.
+
+    ``touched`` lists values of the partition column, of the last one where a
+    table has several. A row outside them fails the write. ``rows`` may read
+    the table itself: Spark writes new files beside the old ones and moves them
+    in once every task has succeeded, so rows are written once, and a write
+    that fails leaves the old ones readable. Partitions that receive no row are
+    emptied afterwards, as the overwrite leaves them alone; all others are
+    never rewritten. ``n_rows`` is always counted.
     """
+    columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     touched = {str(v) for v in touched}
-    existing = _partition_values(spark, path, partition_col) & touched
-    with scratch(spark, "partitions") as tmp:
-        if reads_target:
-            rebalanced(rows, partition_col).write.partitionBy(partition_col).parquet(tmp)
-            rows = spark.read.schema(rows.schema).parquet(tmp).select(*rows.columns)
-            filled = _partition_values(spark, tmp, partition_col)
-            if filled - touched:
-                raise ValueError(f"rows fall outside the touched partitions: {sorted(filled - touched)[:5]}")
-        elif existing:
-            filled = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
-            if filled - touched:
-                raise ValueError(f"rows fall outside the touched partitions: {sorted(filled - touched)[:5]}")
-        else:
-            # Nothing to empty afterwards, so the written values need not be
-            # known; a row outside the touched partitions fails the write.
-            inside = F.col(partition_col).cast("string").isin(sorted(touched))
-            outside = F.raise_error(F.lit("row outside the touched partitions"))
-            rows = rows.where(F.when(inside, F.lit(True)).otherwise(outside))
-            filled = None
-        if filled is None or filled:
-            (
-                rebalanced(rows, partition_col)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_col)
-                .parquet(path)
-            )
-        empty = rows.drop(partition_col).limit(0)
-        for value in sorted(existing - (filled or set())):
-            empty.write.mode("overwrite").parquet(_partition_dir(path, partition_col, value))
-        if not path_exists(spark, path):
-            rows.limit(0).write.partitionBy(partition_col).parquet(path)
-
-
-def _partition_values(spark: SparkSession, path: str, partition_col: str) -> set:
-    prefix = f"{partition_col}="
-    return {name[len(prefix):] for name in list_names(spark, path) if name.startswith(prefix)}
+    if not touched:
+        return {"n_rows": 0, **dict.fromkeys(counts or {}, 0)}
+    old = {name for name in partition_names(spark, path, len(columns)) if name.rpartition("=")[2] in touched}
+    outside = F.raise_error(F.lit("row outside the touched partitions"))
+    inside = F.col(columns[-1]).cast("string").isin(sorted(touched))
+    seen = Observation()
+    # observed behind the shuffle, where a task that runs again is counted once
+    (
+        rebalanced(rows.where(F.when(inside, F.lit(True)).otherwise(outside)), *columns)
+        .observe(
+            seen,
+            F.collect_set(_partition_name(columns)).alias("_filled"),
+            F.count(F.lit(1)).alias("n_rows"),
+            *[c.alias(name) for name, c in (counts or {}).items()],
+        )
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+    found = dict(seen.get)
+    empty = spark.createDataFrame([], StructType([f for f in rows.schema if f.name not in columns]))
+    for name in sorted(old - set(found.pop("_filled"))):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+    if not path_exists(spark, path):
+        spark.createDataFrame([], rows.schema).write.partitionBy(*columns).parquet(path)
+    return found

@@ -1,6 +1,6 @@
 """Structured Streaming entry points: file arrivals drive the batch jobs."""
 
 from tidewater.streaming.ratings import stream_ratings_to_bronze
-from tidewater.streaming.sales import process_arrivals, stream_sales
+from tidewater.streaming.sales import process_arrivals, stream_landing_folder, stream_sales
 
-__all__ = ["process_arrivals", "stream_ratings_to_bronze", "stream_sales"]
+__all__ = ["process_arrivals", "stream_landing_folder", "stream_ratings_to_bronze", "stream_sales"]
