@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_sales_cases import PAYLOAD, _files, _lines, _path
 from tidewater.operators import upsert_partitioned
-from tidewater.plans import currency, orders, sales
+from tidewater.plans import currency, extras, orders, sales
 from tidewater.session import scratch
 from tidewater.sources import register_table
 
@@ -76,6 +76,25 @@ def test_rates_keep_their_digits(spark):
     assert {r.currency_text: r.rate_text for r in rows} == {"EUR": "0.9300", "GBP": "1e-1", "JPY": '"x"'}
 
 
+def test_a_currency_named_twice_gives_two_rates(spark):
+    text = '{"base": "USD", "date": "2025-10-07", "rates": {"EUR": 0.930, "GBP": "x", "EUR": 0.94, "GBP": null}}'
+    payloads = spark.createDataFrame([(A, text, dt.datetime(2025, 10, 8)), (A, text[:-1], None), (A, "[1]", None)], PAYLOADS)
+    rows = currency.flatten_rate_payloads(payloads).collect()
+    assert [(r.currency_text, r.rate_text) for r in rows] == [("EUR", "0.930"), ("GBP", '"x"'), ("EUR", "0.94"), ("GBP", "null")]
+    assert {(r.base_text, r.date_text) for r in rows} == {("USD", "2025-10-07")}
+
+
+def test_evolving_table_refuses_another_type_and_keeps_its_schema(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    extras.append_evolving(spark.createDataFrame([(1, "a")], "id int, name string"), path)
+    with pytest.raises(ValueError, match="name is string, not int"):
+        extras.append_evolving(spark.createDataFrame([(2, 5)], "id int, name int"), path)
+    rows = extras.append_evolving(spark.createDataFrame([("x", 2)], "extra string, ID int"), path).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a", None), (2, None, "x")]
+    spark.createDataFrame([(3,)], "id int").write.parquet(f"{tmp_path}/older")  # a table without a stored schema
+    assert extras.append_evolving(spark.createDataFrame([("b",)], "name string"), f"{tmp_path}/older").columns == ["id", "name"]
+
+
 def test_second_lake_leaves_names_of_the_first(spark, tmp_path):
     for name, rows in (("one", 1), ("two", 2)):
         spark.range(rows).write.parquet(f"{tmp_path}/{name}")

@@ -71,28 +71,40 @@ def _rate_value(x: Column) -> Column:
     )
 
 
+def _names_twice(v: Column) -> Column:
+    """Does a payload that is no variant name a currency more than once?"""
+    names = F.map_keys(F.from_json("payload", "rates map<string,string>")["rates"])
+    return F.coalesce(v.isNull() & (F.size(F.array_distinct(names)) < F.size(names)), F.lit(False))
+
+
 def flatten_rate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per member of ``rates`` of every payload that is a JSON object.
 
     Texts are raw: case and spacing kept; ``rate_text`` is the member value
-    as JSON text with every digit of the payload.
+    as JSON text with every digit of the payload. A currency named twice gives
+    a row for each time.
     """
     v = _variant()
-    rates = F.try_variant_get(v, "$.rates", "map<string,variant>")
+    # a variant can't hold a name twice, so such payloads are read member by member
+    members = F.from_json("payload", "date string, base string, rates map<string,variant>")
+    whole = _is_object(v)
+    rates = F.when(whole, F.try_variant_get(v, "$.rates", "map<string,variant>")).otherwise(members["rates"])
     kind = F.schema_of_variant("_value")
     is_number = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
-    member = F.concat(F.lit(r'"\Q'), F.col("currency_text"), F.lit(r'\E"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
-    written = F.call_function("regexp_extract", F.col("payload"), member, F.lit(1))
+    member = F.concat(F.lit(r'"\Q'), F.col("currency_text"), F.lit(r'\E"\s*:\s*("(?:[^"\\]|\\.)*"|[^\s,}]+)'))
+    earlier = F.filter(F.slice(F.map_keys("_rates"), 1, F.col("_at")), lambda name: name == F.col("currency_text"))
+    written = F.try_element_at(F.regexp_extract_all("payload", member, F.lit(1)), F.size(earlier) + 1)
     return (
-        payloads.where(_is_object(v))
+        payloads.where(whole | _names_twice(v))
         .select(
             "proc_date",
             "fetched_at",
-            F.try_variant_get(v, "$.date", "string").alias("date_text"),
-            F.try_variant_get(v, "$.base", "string").alias("base_text"),
+            F.when(whole, F.try_variant_get(v, "$.date", "string")).otherwise(members["date"]).alias("date_text"),
+            F.when(whole, F.try_variant_get(v, "$.base", "string")).otherwise(members["base"]).alias("base_text"),
             "payload",
-            F.explode(rates).alias("currency_text", "_value"),
+            rates.alias("_rates"),
         )
+        .select("*", F.posexplode("_rates").alias("_at", "currency_text", "_value"))
         .select(
             "proc_date", "fetched_at", "date_text", "base_text", "currency_text",
             # a variant forgets how a number was written, so its text is taken from the payload
@@ -107,10 +119,8 @@ def validate_rate_payloads(payloads: DataFrame) -> DataFrame:
     ``entries`` is an array of ``(dst_currency, rate)`` for accepted payloads.
     """
     v = _variant()
-    # a variant can't hold a name twice, so such payloads are read as plain text members
-    members = F.from_json("payload", "base string, date string, rates map<string,string>")
-    names = F.map_keys(members["rates"])
-    repeated = F.coalesce(v.isNull() & members["base"].isNotNull() & (F.size(F.array_distinct(names)) < F.size(names)), F.lit(False))
+    members = F.from_json("payload", "base string, date string")
+    repeated = _names_twice(v) & members["base"].isNotNull()
     base = F.when(repeated, members["base"]).otherwise(F.try_variant_get(v, "$.base", "string"))
     date_text = F.when(repeated, members["date"]).otherwise(F.try_variant_get(v, "$.date", "string"))
     rates_any = F.try_variant_get(v, "$.rates", "variant")

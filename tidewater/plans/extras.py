@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +16,41 @@ from pyspark.sql.types import StructType
 
 from tidewater.plans import sales
 from tidewater.plans.currency import RATES_DDL
-from tidewater.session import new_work_dir, use_utc
+from tidewater.session import list_names, new_work_dir, use_utc
 from tidewater.sources import ensure_table, publish_view, read_source_table
 
 EXPORT_VIEW = "gold.sales_export"
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of an evolving table, kept beside its files; merged from them once where it is missing."""
+    if "_schema" in list_names(spark, path):
+        return StructType.fromJson(json.loads(spark.read.text(f"{path}/_schema").first().value))
+    return spark.read.option("mergeSchema", True).parquet(path).schema if list_names(spark, path) else StructType()
+
+
 def append_evolving(df: DataFrame, path: str) -> DataFrame:
-    """Append rows whose schema may have gained columns; read back merged.
+    """Append rows whose schema may have gained columns; returns the whole table.
 
-    Existing files are never rewritten; Parquet's schema merge on read gives
-    older rows NULL in the new columns.
+    The table's schema is stored in its folder. A column that the table holds
+    with another type is refused before anything is written; new columns extend
+    the schema. Existing files are never rewritten: older rows read NULL in new
+    columns, and no read has to merge the schemas of all files.
     """
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.option("mergeSchema", True).parquet(path)
+    spark = df.sparkSession
+    schema = stored_schema(spark, path)
+    known = {f.name.lower(): f for f in schema}
+    clashes = [f"{f.name} is {known[f.name.lower()].dataType.simpleString()}, not {f.dataType.simpleString()}"
+               for f in df.schema if f.name.lower() in known and known[f.name.lower()].dataType != f.dataType]
+    if clashes:
+        raise ValueError(f"{path}: {'; '.join(clashes)}")
+    added = [f for f in df.schema if f.name.lower() not in known]
+    if added:
+        schema = StructType([*schema, *added])
+        spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/_schema")
+    # under the names that the schema gives them, as Parquet columns are told apart by case
+    df.select(*[F.col(f.name).alias(known.get(f.name.lower(), f).name) for f in df.schema]).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def ensure_sales_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -209,11 +209,16 @@ def avg_rating_per_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     listed twice counts twice. ``n_ratings`` includes NULL ratings,
     ``avg_rating`` skips them.
     """
+    return genre_averages(_per_movie(ratings), movies)
+
+
+def genre_averages(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`avg_rating_per_genre` from ``movieId, n, s, c``: ratings, their sum and how many are not NULL."""
     genres = movies.where(F.col("movieId").isNotNull()).select(
         "movieId", F.explode_outer("genres_arr").alias("genre")
     )
     return (
-        genres.join(_per_movie(ratings), "movieId")
+        genres.join(per_movie, "movieId")
         .groupBy("genre")
         .agg(
             F.sum("n").alias("n_ratings"),
@@ -259,8 +264,12 @@ def top_movies_per_decade(ratings: DataFrame, movies: DataFrame, min_ratings: in
     The decade is when the rating was made. Ties: higher average, then
     lower ``movieId``, then title (NULL first).
     """
-    stats = movie_decade_stats(ratings).where(F.col("n_ratings") >= min_ratings)
-    titled = stats.join(movies.select("movieId", "title"), "movieId", "left")
+    return best_per_decade(movie_decade_stats(ratings), movies, min_ratings, n)
+
+
+def best_per_decade(stats: DataFrame, movies: DataFrame, min_ratings: int = 50, n: int = 10) -> DataFrame:
+    """:func:`top_movies_per_decade` from the rows of :func:`movie_decade_stats`."""
+    titled = stats.where(F.col("n_ratings") >= min_ratings).join(movies.select("movieId", "title"), "movieId", "left")
     order = [
         F.col("avg_rating").desc_nulls_last(),
         F.col("movieId").asc_nulls_last(),
