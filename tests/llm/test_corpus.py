@@ -142,6 +142,22 @@ def test_short_benchmark_passages_match_brute_force(spark):
     assert found == expected and 100 < len(expected) < 300
 
 
+def test_seeds_hit_every_passage():
+    for n in (13, 16, 20):  # equal words, with the most substitutes that four fifths allow, wherever they lie
+        for changed in itertools.combinations(range(1, n + n // 4 - 1), n // 4):
+            equal = set(range(n + n // 4)) - set(changed)
+            assert any({start + at for at in mask} <= equal for mask in decontamination.MASKS for start in equal)
+
+
+def test_long_and_repetitive_benchmark_items(spark):
+    own = random.Random(14)
+    long = " ".join(own.choices(WORDS, k=2000))
+    items = spark.createDataFrame([(1, long), (2, "same " * 1000)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {long} after"), (2, "same " * 100_000), (3, "same " * 12)], "doc_id long, text string")
+    rows = decontamination.benchmark_overlaps(docs, items).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 1, 2000, 2000), (2, 2, 0, 99_999, 1000)]
+
+
 def test_all_passages_of_an_item_are_spanned(spark):
     item = random.Random(12).choices(WORDS, k=80)
     text = " ".join(item[:20] + ["other"] * 30 + item[50:])

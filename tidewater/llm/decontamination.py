@@ -1,11 +1,13 @@
 """Find passages of a benchmark in documents, tolerating substituted words.
 
-Substituted words cut a passage into runs of equal words. With at most one
-substitute for four equal words, a passage of 13 equal words or more always
-keeps a run of four. So the runs of four words of all benchmark items form a
-sorted table, and documents are scanned against it. Where a run agrees and
-enough words around it do, document and item are laid side by side at that
-offset, and every stretch with enough equal words counts.
+Spaced seeds look at five of six neighbouring words and ignore one, so a
+substitute there does no harm. Two fixed masks, each ignoring another place, hit
+every passage of 13 equal words or more with at most one substitute for four of
+them. The seeds of all benchmark items form sorted tables, and documents are
+scanned against them. Where a seed agrees and enough words around it do,
+document and item are laid side by side at that offset, and every stretch with
+enough equal words counts. Seeds that follow each other at one offset are taken
+once, so a word repeated thousands of times costs no more than others.
 
 The benchmark is taken in blocks of bounded size, each sent to all tasks, and
 documents are never shuffled.
@@ -29,8 +31,9 @@ from tidewater.llm.storage import stored
 MIN_WORDS = 13
 #: Equal words that a passage needs for each substituted one: 80 % are equal.
 EQUAL_PER_SUBSTITUTE = 4
+#: The words that each seed compares.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 5))
 BLOCK_WORDS = 1_000_000
-ITEM_PART_WORDS = 1024
 
 OVERLAPS = "doc_id long, item_id long, first_word long, last_word long, equal_words long"
 
@@ -41,59 +44,84 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield scan.words(data, offsets, between=scan.PUNCTUATION)
 
 
-def _sure_run(min_words: int) -> int:
-    """The longest run of equal words that no passage lacks: four, or less if ``min_words`` is below 13."""
-    # n equal words have up to n // 4 substitutes between them, so one more run than that
-    return min(-(-n // (n // EQUAL_PER_SUBSTITUTE + 1)) for n in range(min_words, min_words + 13))
-
-
-def _run_keys(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` words."""
-    n = max(0, len(hashes) - size + 1)
+def _seed_keys(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """Hashes of the masked words at every place."""
+    n = max(0, len(hashes) - mask[-1])
     key = np.zeros(n, np.uint64)
-    for at in range(size):
+    for at in mask:
         key = key * np.uint64(0x9E3779B97F4A7C15) + hashes[at : at + n]
     return scan.mix64(key)
 
 
-@F.arrow_udf(ArrayType(ArrayType(LongType())))
-def _item_parts(texts: pa.Array) -> pa.Array:
-    """An item's words in parts of bounded length, which overlap so that no passage is cut."""
+def _before(keys: np.ndarray, starts: np.ndarray, none: int) -> np.ndarray:
+    """The seed one word earlier, or ``none`` at the start of a text."""
+    before = np.concatenate([np.array([none], np.uint64), keys[:-1]])[: len(keys)]
+    before[starts[starts < len(keys)]] = none
+    return before
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _item_words(texts: pa.Array) -> pa.Array:
     out = []
     for hashes, at in _words(texts):
-        for start, end in zip(at[:-1], at[1:]):
-            step = ITEM_PART_WORDS - 64
-            firsts = range(0, max(1, end - start - 64), step)
-            out.append([hashes[start + i : min(end, start + i + ITEM_PART_WORDS)].view(np.int64) for i in firsts])
-    return pa.array(out, pa.list_(pa.list_(pa.int64())))
+        out += [hashes[start:end].view(np.int64) for start, end in zip(at[:-1], at[1:])]
+    return pa.array(out, pa.list_(pa.int64()))
+
+
+class _Seeds:
+    """Where the seeds of one mask stand in the words of some items, sorted by the seed and the one before it."""
+
+    def __init__(self, words: np.ndarray, at: np.ndarray, owner: np.ndarray, mask: tuple[int, ...]):
+        self.mask = mask
+        keys = _seed_keys(words, mask)
+        inside = np.flatnonzero(owner[: len(keys)] == owner[mask[-1] :][: len(keys)])
+        before = _before(keys, at[:-1], none=1)[inside]
+        self.known, rank = np.unique(keys[inside], return_inverse=True)
+        self.known_before, rank_before = np.unique(before, return_inverse=True)
+        order = rank * len(self.known_before) + rank_before
+        self.places = inside[np.argsort(order, kind="stable")]
+        self.order = np.sort(order)
+        self.present = np.zeros(1 << 22, bool)
+        self.present[self.known >> np.uint64(42)] = True
+
+    def hits(self, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the text and of the items where the same seed begins, unless the seeds before agree as well."""
+        keys = _seed_keys(hashes, self.mask)
+        near = np.flatnonzero(self.present[keys >> np.uint64(42)])
+        if not len(near) or not len(self.known):
+            return near[:0], near[:0]
+        rank = np.minimum(np.searchsorted(self.known, keys[near]), len(self.known) - 1)
+        same = self.known[rank] == keys[near]
+        near, first = near[same], rank[same] * len(self.known_before)
+        before = _before(keys, at[:-1], none=0)[near]
+        rank_before = np.minimum(np.searchsorted(self.known_before, before), len(self.known_before) - 1)
+        low, high = np.searchsorted(self.order, first), np.searchsorted(self.order, first + len(self.known_before))
+        follow, behind = (np.searchsorted(self.order, first + rank_before, side) for side in ("left", "right"))
+        unknown = self.known_before[rank_before] != before
+        follow[unknown] = behind[unknown] = low[unknown]
+        low, high = np.concatenate([low, behind]), np.concatenate([follow, high])
+        n = high - low
+        place = self.places[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+        return np.repeat(np.concatenate([near, near]), n), place
 
 
 class _Block:
-    """Some benchmark items with their runs of words, as every task needs them."""
+    """Some benchmark items with their seeds, as every task needs them."""
 
     def __init__(self, items: list[int], words: list[np.ndarray], min_words: int):
         self.items = np.array(items, np.int64)
         self.words = np.concatenate([np.zeros(0, np.uint64), *words])
         self.at = np.cumsum([0, *map(len, words)])
         self.owner = np.repeat(np.arange(len(items)), np.diff(self.at))
-        self.min_words, self.run = min_words, _sure_run(min_words)
-        keys = _run_keys(self.words, self.run)
-        inside = np.flatnonzero(self.owner[: len(keys)] == self.owner[self.run - 1 :][: len(keys)])
-        self.places = inside[np.argsort(keys[inside], kind="stable")]
-        self.keys = keys[self.places]
-        self.present = np.zeros(1 << 22, bool)
-        self.present[self.keys >> np.uint64(42)] = True
-
-    def _agreeing(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words of the text and of the items where the same run begins, with enough equal words around."""
-        probe = _run_keys(hashes, self.run)
-        near = np.flatnonzero(self.present[probe >> np.uint64(42)])
-        low, high = np.searchsorted(self.keys, probe[near], "left"), np.searchsorted(self.keys, probe[near], "right")
-        n = high - low
-        place = self.places[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
-        word = np.repeat(near, n)
-        # one half of a passage is no less equal than the whole, so some part of less than this many words is a passage too
-        reach = 2 * -(-self.min_words * (EQUAL_PER_SUBSTITUTE + 1) // EQUAL_PER_SUBSTITUTE) + 1
+        self.min_words = min_words
+        self.seeds = [_Seeds(self.words, self.at, self.owner, mask) for mask in MASKS]
+
+    def _agreeing(self, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the text and of the items where a seed agrees, with enough equal words around."""
+        word, place = (np.concatenate(side) for side in zip(*(seeds.hits(hashes, at) for seeds in self.seeds)))
+        # one half of a passage is no less equal than the whole, so some part of less than this many words is a
+        # passage too; seeds before it may agree, and only the first of them is at hand
+        reach = 2 * -(-self.min_words * (EQUAL_PER_SUBSTITUTE + 1) // EQUAL_PER_SUBSTITUTE) + 1 + 2 * self.min_words
         equal = np.zeros(len(word), np.int64)
         for step in range(-reach, reach) if len(word) else ():
             equal += hashes.take(word + step, mode="clip") == self.words.take(place + step, mode="clip")
@@ -102,24 +130,24 @@ class _Block:
 
     def overlaps(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, first and last word in the row, equal words."""
-        word, place = self._agreeing(hashes)
+        word, place = self._agreeing(hashes, at)
         if not len(word):
             return
-        part = self.owner[place]
-        sides = np.stack([part, word - (place - self.at[part]), np.searchsorted(at, word, "right") - 1])
-        for part, offset, row in np.unique(sides, axis=1).T:
-            item = self.words[self.at[part] : self.at[part + 1]]
+        number = self.owner[place]
+        sides = np.stack([number, word - (place - self.at[number]), np.searchsorted(at, word, "right") - 1])
+        for number, offset, row in np.unique(sides, axis=1).T:
+            item = self.words[self.at[number] : self.at[number + 1]]
             first, last = max(at[row], offset), min(at[row + 1], offset + len(item))
             equal = hashes[first:last] == item[first - offset : last - offset]
             # a stretch has enough equal words if the score is no lower at its end than at its start
-            score = np.cumsum([0, *np.where(equal, 1, -EQUAL_PER_SUBSTITUTE)])
+            before = np.append(0, np.cumsum(equal))
+            score = (EQUAL_PER_SUBSTITUTE + 1) * before - EQUAL_PER_SUBSTITUTE * np.arange(len(before))
             ends = len(equal) - np.searchsorted(np.maximum.accumulate(score[::-1]), score)  # the last such end of every start
-            before = np.cumsum([0, *equal])
             n = before[ends] - before
             starts = np.flatnonzero(n >= self.min_words)
             if len(starts):
                 held = first - at[row] + starts[0] + np.flatnonzero(equal[starts[0] : ends[starts].max()])
-                yield int(row), int(self.items[part]), int(held[0]), int(held[-1]), int(n.max())
+                yield int(row), int(self.items[number]), int(held[0]), int(held[-1]), int(n.max())
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -131,16 +159,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = M
     document and item, spanning all their passages; ``equal_words`` is that of
     the passage with the most. Null and empty texts
     overlap with nothing, and neither does an item of fewer than
-    ``min_words`` words, which could occur anywhere.
+    ``min_words`` words, which could occur anywhere. Passages of fewer than 13
+    words need other masks and are refused.
     """
+    if min_words < MIN_WORDS:
+        raise ValueError(f"the seeds find passages of {MIN_WORDS} words or more, not {min_words}")
     spark = docs.sparkSession
-    parts = benchmark.where("item_id IS NOT NULL").select("item_id", F.explode(_item_parts("text")).alias("words"))
-    parts = stored(parts.where(F.size("words") >= min_words), "benchmark")
-    total = parts.agg(F.sum(F.size("words"))).first()[0] or 0
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", _item_words("text").alias("words"))
+    items = stored(items.where(F.size("words") >= min_words), "benchmark")
+    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = max(1, -(-total // BLOCK_WORDS))
     found = []
     for number in range(blocks):
-        rows = parts.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toArrow()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).toArrow()
         words = [np.array(w, np.int64).view(np.uint64) for w in rows["words"].to_pylist()]
         block = spark.sparkContext.broadcast(_Block(rows["item_id"].to_pylist(), words, min_words))
 
