@@ -103,6 +103,19 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert len(placed) == 8 and len(set(copies)) == len(copies) == 7
 
 
+def test_near_copies_of_a_group_are_one_cluster():
+    own = random.Random(15)
+    texts = [None, ""]
+    for _ in range(60):
+        base = own.choices(WORDS, k=own.randint(3, 150))
+        texts += [" ".join(w if own.random() > rate else "edited" for w in base) for rate in (0, 0.005, 0.02, 0.05)]
+    clusters = packing.near_copy_clusters(packing.text_sketch.func(pa.array(texts)).to_pylist())
+    sets = shingle_sets(enumerate(texts))
+    alike = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert clusters[:2] == [None, None] and len(alike) > 60 and all(clusters[a] == clusters[b] for a, b in alike)
+    assert len(set(clusters)) >= 60  # texts of other origin stay apart
+
+
 def test_repeated_long_rows_fill_sequences_of_their_own(spark):
     docs = spark.createDataFrame([(1, None, "a", 25)] * 2, "doc_id long, source string, cluster string, n_tokens long")
     rows = packing.pack(docs, 10).collect()
@@ -199,6 +212,33 @@ def test_archives_read_back_and_damage_is_noticed(spark, data_root, tmp_path):
         list(warc.read_records(pa.BufferReader(record[:-20])))
 
 
+def test_pages_that_share_an_id_have_a_record_each(spark, tmp_path):
+    rows = [(1, "a" * 2000), (1, "b" * 2000), (2, "a" * 2000), (3, None), (3, None), (None, "b" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit(None).cast("string"))
+    read = warc.read_archives(warc.write_archives(pages, f"{tmp_path}/w")).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in read) == [(0, 2000, 0), (1, 2000, 0), (1, 2000, 2), (2, 2000, 0), (3, 0, 0), (3, 0, 0)]
+
+
+def test_without_labels_no_language_and_one_score(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    found = language_id.identify_languages(odd_docs, language_id.learn_languages(unlabelled))
+    assert {(r.lang_pred, r.score) for r in found.collect()} == {("und", 0.0)}
+    labels = spark.createDataFrame([(5, 1)], "doc_id long, quality int")
+    for given, score in ((labels, 2 / 3), (labels.limit(0), 0.5)):
+        model = quality.learn_quality(odd_docs, given)
+        assert {round(r[0], 9) for r in odd_docs.select(quality.quality_score("text", model, spark)).collect()} == {round(score, 9)}
+
+
+def test_pipeline_keeps_every_text_once_and_takes_an_empty_table(spark, tmp_path):
+    a, b = prose(60), prose(60)
+    docs = spark.createDataFrame([(1, a, "en", None, None), (2, a, "en", None, None), (1, b, "en", None, None), (1, b, "en", None, None)], DOCS)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted([a, b])
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, a)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_chat_layouts_and_control_strings(spark):
     # made-up chat records, one of which tries to end its own turn
     texts = [

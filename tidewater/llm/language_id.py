@@ -166,7 +166,8 @@ def learn_languages(labelled: DataFrame, vocabulary: str | None = None) -> Langu
 
     Per language, the sample has at most ``DOCS_PER_LANGUAGE`` documents,
     those with the smallest hashes, and of their words the
-    ``WORDS_PER_LANGUAGE`` most frequent.
+    ``WORDS_PER_LANGUAGE`` most frequent. Without a labelled text the model knows
+    no language.
     """
     pieces = _vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -175,10 +176,12 @@ def learn_languages(labelled: DataFrame, vocabulary: str | None = None) -> Langu
     words = texts.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word <> ''")
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     counted = words.groupBy("lang", "word").count().withColumn("n", F.row_number().over(by_count)).where(F.col("n") <= WORDS_PER_LANGUAGE)
-    rows = counted.select("lang", F.substring("word", 1, RUN_LETTERS).alias("word"), "count").toPandas()
+    parts = F.expr(f"transform(sequence(0, (length(word) - 1) DIV {RUN_LETTERS}), i -> substring(word, int(i * {RUN_LETTERS} + 1), {RUN_LETTERS}))")
+    rows = counted.select("lang", "count", F.posexplode(parts).alias("at", "word")).toPandas()
     if rows.empty:
-        raise ValueError("no labelled text to learn languages from")
-    table = rows.pivot_table(index="word", columns="lang", values="count", aggfunc="sum", fill_value=0)
+        return LanguageModel([], np.zeros(0, np.uint64), 0, np.zeros((0, 0)))
+    rows["first"] = rows["at"] == 0
+    table = rows.pivot_table(index=["word", "first"], columns="lang", values="count", aggfunc="sum", fill_value=0)
     weights = table.to_numpy(float)
 
     def spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,8 +193,8 @@ def learn_languages(labelled: DataFrame, vocabulary: str | None = None) -> Langu
     keys = np.sort(scan.span_hashes(values, starts, starts + lengths))
     chances = np.full((len(keys) + 1, weights.shape[1]), 1 / len(keys))
     model = LanguageModel([str(c) for c in table.columns], keys, int(lengths.max()), chances)
-    values, starts, lengths = spans(table.index.tolist())
-    lattice = model.lattice(values, starts, lengths, np.ones(len(starts), bool))
+    values, starts, lengths = spans([word for word, _ in table.index])
+    lattice = model.lattice(values, starts, lengths, np.array([first for _, first in table.index]))
     for _ in range(ROUNDS):
         counts = lattice.expected(model.chances, weights) + 0.01
         model.chances = counts / counts.sum(axis=0)
@@ -203,8 +206,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with the columns ``lang_pred`` and ``score`` (0 to 1).
 
     A null text and one without a letter are ``und`` with score 0. Only the
-    text decides. Columns of these names in ``docs`` are replaced.
+    text decides. Columns of these names in ``docs`` are replaced. A model that
+    knows no language finds none.
     """
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")

@@ -7,17 +7,24 @@ Open sequences are ordered by the room left. The search starts at the
 least room that suffices and moves on to the next larger one until a sequence
 is compatible, so it always finds the tightest fit. What a sequence holds is a
 bitmap of sources and one of clusters, so a test is one bitwise AND.
+
+Near copies are found inside each group, as only there could they meet. For that
+a document brings a sketch of 160 bytes, made in the pass that counts its tokens.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from tidewater.llm.near_dedup import near_duplicates
+from tidewater.llm import textscan as scan
+from tidewater.llm.near_dedup import BAND_VALUES, BANDS, SHINGLE_WORDS, SLACK, signatures
 from tidewater.llm.storage import stored
 from tidewater.llm.token_counts import token_count
 
@@ -56,7 +63,48 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return placed
 
 
-def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GROUP_ROWS) -> DataFrame:
+@F.arrow_udf(BinaryType())
+def text_sketch(texts: pa.Array) -> pa.Array:
+    """One byte of each value of a text's MinHash signature; null for a text without words."""
+    out: list[bytes | None] = []
+    for data, offsets in scan.text_chunks(texts):
+        shingles, at = scan.shingles(*scan.words(data, offsets), SHINGLE_WORDS)
+        rows: list[bytes | None] = [None] * (len(offsets) - 1)
+        filled = np.flatnonzero(np.diff(at))
+        if len(filled):
+            for row, values in zip(filled, signatures(shingles, np.append(at[filled], at[-1])).astype(np.uint8)):
+                rows[row] = values.tobytes()
+        out += rows
+    return pa.array(out, pa.binary())
+
+
+def near_copy_clusters(sketches: list[bytes | None], similarity: float = 0.8) -> list[int | None]:
+    """A cluster number for every sketch; near copies have the same, and a missing sketch has none.
+
+    Sketches that agree in one band are compared. Some pairs below
+    ``similarity`` are joined too, as a sketch can only estimate it.
+    """
+    filled = [i for i, sketch in enumerate(sketches) if sketch]
+    values = np.frombuffer(b"".join(sketches[i] for i in filled), np.uint8).reshape(len(filled), BANDS * BAND_VALUES)
+    label = np.arange(len(filled))
+    for band in range(BANDS):
+        key = values[:, band * BAND_VALUES : (band + 1) * BAND_VALUES].astype(np.uint64) @ (np.uint64(256) ** np.arange(BAND_VALUES, dtype=np.uint64))
+        order = np.argsort(key, kind="stable")
+        edges = np.flatnonzero(np.diff(key[order])) + 1
+        for members in np.split(order, edges):
+            for i, one in enumerate(members if len(members) > 1 else ()):
+                if i and label[one] == label[members[0]]:
+                    continue  # joined with the first, which was compared with all
+                close = members[(values[members] == values[one]).mean(axis=1) >= similarity - SLACK]
+                joined = np.unique(label[close])
+                label[np.isin(label, joined)] = joined[0]
+    clusters: list[int | None] = [None] * len(sketches)
+    for i, number in zip(filled, label.tolist()):
+        clusters[i] = number
+    return clusters
+
+
+def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GROUP_ROWS, sketched: bool = False) -> DataFrame:
     """Place whole documents in sequences of at most ``capacity`` tokens.
 
     ``docs`` has ``doc_id, source, cluster, n_tokens``. Returns ``doc_id,
@@ -65,7 +113,8 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GRO
     like a short document. No sequence holds two packed documents of one
     source or of one cluster; null sources and clusters are free of that. A
     document without tokens has one row and no sequence. Every token of every
-    input row is placed once, repeated rows included.
+    input row is placed once, repeated rows included. With ``sketched``,
+    ``cluster`` holds sketches, and near copies are one cluster.
     """
     docs = stored(docs.select("doc_id", "source", "cluster", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("size")), "lengths")
     full = F.floor(F.col("size") / capacity)
@@ -92,8 +141,9 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GRO
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["rest", "doc_id"], ascending=[False, True], ignore_index=True)
-        keys = [[None if pd.isna(x) else x for x in rows[c]] for c in ("source", "cluster")]
-        bins = pd.Series(best_fit(rows["rest"].tolist(), *keys, capacity))
+        sources, clusters = ([None if pd.isna(x) else x for x in rows[c]] for c in ("source", "cluster"))
+        clusters = near_copy_clusters(clusters) if sketched else clusters
+        bins = pd.Series(best_fit(rows["rest"].tolist(), sources, clusters, capacity))
         return pd.DataFrame(
             {
                 "doc_id": rows["doc_id"],
@@ -107,7 +157,7 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GRO
 
     packed = (
         rest.withColumn("rest", F.col("size") % capacity)
-        .withColumn("cluster", F.col("cluster").cast("string"))
+        .withColumn("cluster", F.col("cluster") if sketched else F.col("cluster").cast("string"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "cluster", "size"), F.lit(groups)))
         .groupBy("part")
         .applyInPandas(place, PLACED)
@@ -115,22 +165,15 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, group_rows: int = GRO
     return packed.unionByName(whole).unionByName(nothing)
 
 
-def _measured(docs: DataFrame, vocabulary: str | None) -> DataFrame:
-    return docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), token_count("text", vocabulary).alias("n_tokens"))
-
-
 def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """:func:`pack` documents without near copies by their token counts, exact copies being one cluster."""
-    return pack(_measured(docs, vocabulary))
+    return pack(docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), token_count("text", vocabulary).alias("n_tokens")))
 
 
 def pack_with_near_copies(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """:func:`pack` documents by their token counts, each near-duplicate group being one cluster."""
-    # grouped by text and not by id, as rows may repeat an id or have none
-    groups = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("cluster"), "component_id").dropDuplicates(["cluster"])
-    measured = _measured(docs, vocabulary).join(groups, "cluster", "left")
-    return pack(measured.select("doc_id", "source", F.col("component_id").alias("cluster"), "n_tokens"))
+    """:func:`pack` documents by their token counts, near copies being one cluster."""
+    measured = docs.select("doc_id", "source", text_sketch("text").alias("cluster"), token_count("text", vocabulary).alias("n_tokens"))
+    return pack(measured, sketched=True)
 
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

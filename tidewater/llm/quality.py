@@ -117,14 +117,16 @@ def _fit_chance(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from ``doc_id, text`` and ``doc_id, quality``; of more than ``TRAINING_DOCS`` labelled documents, those with the smallest hashes.
 
-    The sample is chosen by ids alone, so no text is shuffled.
+    The sample is chosen by ids alone, so no text is shuffled. From labels of one
+    class, or none, there is nothing to tell texts apart by: all get one score.
     """
     labelled = labels.where("quality IN (0, 1)").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _features("text").alias("features")).toArrow()
     good = sample["quality"].to_numpy() == 1
     if good.all() or not good.any():
-        raise ValueError("the sample needs labels of both classes")
+        share = (good.sum() + 1) / (len(good) + 2)
+        return QualityModel(np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS), 0.0, 1.0, float(np.log(share / (1 - share))))
     rows = [np.asarray(r.values) for r in sample["features"]]
     unseen = scan.mix64(sample["doc_id"].to_numpy().astype(np.uint64)) % np.uint64(5) == 0
     if len(set(good[unseen])) < 2 or len(set(good[~unseen])) < 2:  # too few rows to set some aside

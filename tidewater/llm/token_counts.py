@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from tidewater.llm import textscan as scan
 
 TOKEN_LIMIT = 512
-REMEMBERED = 1_000_000
+#: Pieces and pairs of tokens that a Python worker keeps; it lives on between jobs.
+REMEMBERED = 200_000
 
 
 class PrefixCounter:

@@ -65,14 +65,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Returns the list of complete archives: ``path, records``. Of pages with
     equal content of ``REVISIT_BYTES`` or more, the one with the largest
     ``page_id`` is the response that the others refer to. A null ``html`` is an
-    empty page. A task that is repeated writes new files, and the list names
+    empty page. Every row has a record, also where rows repeat an id. A task that is repeated writes new files, and the list names
     those of the attempt that counted.
     """
     payload = F.coalesce("html", F.lit(""))
     known = pages.where("page_id IS NOT NULL").where(F.octet_length(payload) >= REVISIT_BYTES)
     digests = stored(known.select("page_id", F.sha2(payload, 256).alias("digest")), "page-digests")
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
-    again = digests.join(stored(groups, "page-groups"), "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    again = digests.join(stored(groups, "page-groups"), "digest").where("page_id < refers_to").distinct()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         paths, counts = zip(*done) if done else ([], [])
         yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(counts, pa.int64())], names=["path", "records"])
 
-    rows = pages.select("page_id", "url", "html").join(again.distinct(), "page_id", "left")
+    digest = F.when(F.octet_length(payload) >= REVISIT_BYTES, F.sha2(payload, 256)).alias("digest")
+    rows = pages.select("page_id", "url", "html", digest).join(again.select("page_id", "digest", "refers_to"), ["page_id", "digest"], "left")
+    rows = rows.select("page_id", "url", "html", "refers_to")
     return stored(rows.mapInArrow(write, "path string, records long"), "archives")
 
 
