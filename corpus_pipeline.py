@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import benchmark_overlaps
-from tidewater.llm.exact_dedup import with_fresh_index
+from tidewater.llm.exact_dedup import text_digest, with_fresh_index
 from tidewater.llm.language_id import identify_languages, learn_languages
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.packing import pack_documents
@@ -21,12 +21,6 @@ from tidewater.llm.storage import stored
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that are kept, one row each where a ``doc_id`` is repeated."""
-    kept = decisions.where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a letter and those that fit no language; null ids go too, as later steps refer to ids."""
     columns = docs.columns
@@ -35,13 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _only(docs, with_fresh_index(docs))
+    """Keep one document of each text: the one with the largest id. An id may stand for several texts."""
+    kept = with_fresh_index(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
+    key = ["doc_id", "_digest"]
+    return docs.withColumn("_digest", text_digest("text")).join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return _only(docs, near_duplicates(docs))
+    """Keep one document of each near-duplicate group: the one with the smallest id."""
+    # grouped by row numbers, as an id may stand for several texts
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min_by("_row", F.struct("doc_id", "_row")).alias("_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first)
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
