@@ -28,6 +28,8 @@ ROUNDS = 4
 #: Longer runs of letters are cut into runs of this length.
 RUN_LETTERS = 24
 UNKNOWN_LETTER = 1e-7
+#: Words laid out at the same time, which bounds memory.
+WORDS_AT_ONCE = 8192
 UNDETERMINED = "und"
 START = "▁"
 
@@ -135,10 +137,10 @@ class LanguageModel:
                 low = 0
                 for high in (4, 8, 12, RUN_LETTERS):  # words of similar length together
                     group = np.flatnonzero((lengths[at] > low) & (lengths[at] <= high))
-                    if len(group):
-                        w = at[group]
+                    for some in np.split(group, range(WORDS_AT_ONCE, len(group), WORDS_AT_ONCE)) if len(group) else ():
+                        w = at[some]
                         lattice = self.lattice(values, starts[w], lengths[w], first[w])
-                        logs[group] = np.log(lattice.whole(lattice.forward(self.chances)))
+                        logs[some] = np.log(lattice.whole(lattice.forward(self.chances)))
                     low = high
                 summed = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(logs[back], axis=0)])
                 cut = np.searchsorted(starts, rows)
@@ -194,9 +196,13 @@ def learn_languages(labelled: DataFrame, vocabulary: str | None = None) -> Langu
     chances = np.full((len(keys) + 1, weights.shape[1]), 1 / len(keys))
     model = LanguageModel([str(c) for c in table.columns], keys, int(lengths.max()), chances)
     values, starts, lengths = spans([word for word, _ in table.index])
-    lattice = model.lattice(values, starts, lengths, np.array([first for _, first in table.index]))
+    first = np.array([first for _, first in table.index])
+    by_length = np.argsort(lengths, kind="stable")
+    blocks = np.split(by_length, range(WORDS_AT_ONCE, len(by_length), WORDS_AT_ONCE))
     for _ in range(ROUNDS):
-        counts = lattice.expected(model.chances, weights) + 0.01
+        counts = np.full_like(model.chances, 0.01)
+        for w in blocks:
+            counts += model.lattice(values, starts[w], lengths[w], first[w]).expected(model.chances, weights[w])
         model.chances = counts / counts.sum(axis=0)
         model.chances[-1] = UNKNOWN_LETTER
     return model

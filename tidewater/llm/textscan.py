@@ -1,7 +1,7 @@
 """Vectorised text scanning for Arrow tasks: words, runs of characters and their hashes.
 
 A column of texts arrives as Arrow arrays. They are handled in chunks of
-about two megabytes, so that memory stays bounded whatever the batch holds,
+about one megabyte, so that memory stays bounded whatever the batch holds,
 and every step works on whole arrays instead of single words. A word's hash
 is a polynomial over random per-character values modulo 2**64; any span of a
 chunk then costs one subtraction and one multiplication.
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 U64 = np.uint64
 
 _BASE = 0x9E3779B97F4A7C15

@@ -30,7 +30,7 @@ from tidewater.llm import textscan as scan
 
 TOKEN_LIMIT = 512
 #: Pieces and pairs of tokens that a Python worker keeps; it lives on between jobs.
-REMEMBERED = 200_000
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 2_000_000, 300_000
 
 
 class PrefixCounter:
@@ -52,7 +52,8 @@ class PrefixCounter:
         self.longest = max(map(len, self.tokens))
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.follows: dict[tuple[bytes, bytes], bool] = {}
-        self.counts: dict[int, int] = {}
+        # hashes of pieces, sorted, and their counts
+        self.pieces, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def _merged(self, parts: list[bytes]) -> list[bytes]:
         while len(parts) > 1:
@@ -65,7 +66,7 @@ class PrefixCounter:
     def _may_follow(self, left: bytes, right: bytes) -> bool:
         pair = (left, right)
         if pair not in self.follows:
-            if len(self.follows) > REMEMBERED:
+            if len(self.follows) > REMEMBERED_PAIRS:
                 self.follows.clear()
             self.follows[pair] = self._merged([bytes([b]) for b in left + right]) == [left, right]
         return self.follows[pair]
@@ -140,22 +141,31 @@ class PrefixCounter:
             ends = np.append(starts[1:], len(points))
             hashes = scan.span_hashes(scan.point_values(points), starts, ends)
             distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self.counts) > REMEMBERED:
-                self.counts.clear()
-            known = self.counts
-            sizes = np.zeros(len(distinct), np.int64)
-            for i, key in enumerate(distinct.tolist()):
-                n = known.get(key)
-                if n is None:
-                    piece = points[starts[first[i]] : ends[first[i]]].tobytes().decode("utf-32-le")
-                    n = known[key] = self.piece(piece.encode("utf-8", "replace"))[-1]
-                sizes[i] = n
+            sizes, new = self._remembered(distinct)
+            for i in new.tolist():
+                piece = points[starts[first[i]] : ends[first[i]]].tobytes().decode("utf-32-le")
+                sizes[i] = self.piece(piece.encode("utf-8", "replace"))[-1]
+            self._remember(distinct[new], sizes[new])
             summed = np.concatenate([[0], np.cumsum(sizes[back])])
             cut = np.searchsorted(starts, at)
             np.add.at(special, rows, summed[cut[1:]] - summed[cut[:-1]])
             totals.append(special)
         return np.concatenate(totals) if totals else np.zeros(0, np.int64)
 
+    def _remembered(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the pieces, 0 where unknown, and which are unknown."""
+        if not len(self.pieces):
+            return np.zeros(len(pieces), np.int64), np.arange(len(pieces))
+        at = np.minimum(np.searchsorted(self.pieces, pieces), len(self.pieces) - 1)
+        known = self.pieces[at] == pieces
+        return np.where(known, self.counts[at], 0).astype(np.int64), np.flatnonzero(~known)
+
+    def _remember(self, pieces: np.ndarray, counts: np.ndarray) -> None:
+        if len(self.pieces) + len(pieces) <= REMEMBERED_PIECES:
+            pieces, counts = np.concatenate([self.pieces, pieces]), np.concatenate([self.counts, counts])
+        order = np.argsort(pieces, kind="stable")
+        self.pieces, self.counts = pieces[order], counts[order].astype(np.int32)
+
     def _apart(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The chunk without its special tokens: every part a row of its own, and how many tokens were taken out."""
         parts, rows, special = [], [], np.zeros(len(offsets) - 1, np.int64)
