@@ -7,11 +7,13 @@ documents; the last returns where their tokens go.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import benchmark_overlaps
-from tidewater.llm.exact_dedup import text_digest, with_fresh_index
+from tidewater.llm.exact_dedup import with_fresh_index
 from tidewater.llm.language_id import identify_languages, learn_languages
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.packing import pack_documents
@@ -32,7 +34,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Keep one document of each text: the one with the largest id. An id may stand for several texts."""
     kept = with_fresh_index(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
     key = ["doc_id", "_digest"]
-    return docs.withColumn("_digest", text_digest("text")).join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    return docs.withColumn("_digest", F.sha2(lowered, 256)).join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
