@@ -44,6 +44,8 @@ RATINGS_SCHEMA = "userId int, movieId int, rating double, timestamp bigint"
 MOVIES_SCHEMA = "movieId string, title string, genres string"
 INGEST_COLUMNS = ("_ingest_ts", "_ingest_date")
 TABLES = ("ratings", "movies")
+#: Ratings that one task deduplicates.
+RATINGS_PER_TASK = 500_000
 
 GENRE_TABLE = "gold_avg_rating_per_genre"
 TOP_MOVIES_TABLE = "gold_top_movies_per_decade"
@@ -110,12 +112,12 @@ def bronze_ingest(
     tracking what was loaded before; any other mode is refused before
     anything is read or written.
     """
-    mode = save_mode(run_mode)
+    save_mode(run_mode)
     _check_table(table_name)
     use_utc(spark)
     df = add_ingest_metadata(read_raw(spark, f"{raw_base_path}/{table_name}", table_name, delimiter), now)
     path = f"{bronze_base_path}/{table_name}"
-    df.write.mode(mode).format(fmt).save(path)
+    write_table(df, path, run_mode, fmt)
     register_table(spark, _in_database(f"bronze_{table_name}", database), path, fmt)
     return path
 
@@ -163,6 +165,17 @@ def silver_frame(bronze: DataFrame, table_name: str, ignore_ingest: bool = False
     return deduplicate(std)
 
 
+def unique_ratings(bronze: DataFrame, ignore_ingest: bool = False) -> DataFrame:
+    """:func:`silver_frame` of a stored ratings table, in tasks of bounded size.
+
+    Few ratings repeat, so combining them before the shuffle would only hold
+    most of a table in memory. All ratings of a movie by a user go to one task.
+    """
+    tasks = -(-bronze.count() // RATINGS_PER_TASK) or 1
+    rows = standardize_ratings(bronze).repartition(tasks, "userId", "movieId")
+    return deduplicate(rows, INGEST_COLUMNS, "_ingest_ts") if ignore_ingest else deduplicate(rows)
+
+
 def silver_transform(
     spark: SparkSession,
     bronze_base_path: str,
@@ -176,7 +189,9 @@ def silver_transform(
     use_utc(spark)
     bronze = read_table(spark, f"{bronze_base_path}/{table_name}", fmt)
     path = f"{silver_base_path}/{table_name}"
-    write_table(silver_frame(bronze, table_name, ignore_ingest), path, fmt=fmt)
+    _check_table(table_name)
+    rows = unique_ratings(bronze, ignore_ingest) if table_name == "ratings" else silver_frame(bronze, table_name, ignore_ingest)
+    write_table(rows, path, fmt=fmt)
     register_table(spark, _in_database(f"silver_{table_name}", database), path, fmt)
     return path
 
