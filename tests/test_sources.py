@@ -115,3 +115,13 @@ def test_landing_folder_job_runs_new_files_once(spark, tmp_path):
     (folder / "b.csv").write_text(HEADER + "1,7,2025-10-07 10:00:00,1,9.00,USD\n")
     assert exported() == {1: "9.00", 2: "3.00"}
     assert [r.reason for r in spark.read.parquet(lake.errors).collect()] == ["empty_file"]
+
+
+def test_equal_tables_are_compared_without_a_shuffle_of_their_rows(spark):
+    old = spark.range(50_000).selectExpr("CAST(id AS INT) AS a", "IF(id % 7 = 0, NULL, id / 3) AS b", "CAST(id % 5 AS STRING) AS c")
+    new = old.orderBy("c")
+    same = differing_rows(old, new)
+    assert same.first() == (50_000, 0)
+    assert "Range" not in same._jdf.queryExecution().optimizedPlan().toString()
+    swapped = new.selectExpr("a", "IF(a = 8, NULL, b) AS b", "c").unionByName(old.where("a = 3"))
+    assert differing_rows(old, swapped).first() == (50_001, 3)

@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+
+#: Parts of two tables that are compared by their sums first.
+PARTS = 4096
 
 
 class ConstraintViolation(ValueError):
@@ -58,17 +62,41 @@ def assert_no_nulls(counted: dict[str, int], columns: Sequence[str], table: str
         raise ConstraintViolation(f"{table}: {'; '.join(found)}")
 
 
+def _differing_parts(rows: DataFrame, columns: Sequence[str], part: Column) -> tuple[int, list[int]]:
+    """Number of new rows, and the parts in which old and new rows differ.
+
+    The rows of a part are equal, in any order, if their number and the sums of
+    two 64-bit hashes are; the chance of an error is that of a 128-bit digest.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]  # hashes pass over NULLs
+    hashes = [F.xxhash64(F.lit(salt), *values) for salt in (1, 2)]
+    halves = [half for h in hashes for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]  # sums can't overflow
+    sign = F.when(F.col("_new") == 1, F.lit(1)).otherwise(F.lit(-1))
+    sums = [F.sum(sign * v) != 0 for v in (F.lit(1).cast("bigint"), *halves)]
+    apart = sums[0] | sums[1] | sums[2] | sums[3] | sums[4]
+    per_part = rows.groupBy(part.alias("part")).agg(F.sum("_new").alias("n"), apart.alias("apart"))
+    total = per_part.agg(F.coalesce(F.sum("n"), F.lit(0)), F.collect_list(F.when(F.col("apart"), F.col("part")))).first()
+    return total[0], total[1]
+
+
 def differing_rows(old: DataFrame, new: DataFrame, inexact: Sequence[str] = (), tolerance: float = 1e-9) -> DataFrame:
     """Compare two tables row by row: one row with ``row_count`` of the new one and ``n_differing``.
 
     Counts the rows found in only one of them, repeats counted and NULLs
     equal. Columns in ``inexact`` hold sums of floating-point numbers, which
     may differ by a relative ``tolerance``; rows that are otherwise equal are
-    matched in the order of these columns.
+    matched in the order of these columns. Tables of plain columns are first
+    compared part by part, so that only rows of differing parts are shuffled.
     """
     exact = [c for c in new.columns if c not in inexact]
     sides = [df.select(*new.columns, F.lit(side).alias("_new")) for side, df in enumerate((old, new))]
     rows = sides[0].unionByName(sides[1])
+    n_new = None
+    nested = (ArrayType, MapType, StructType, VariantType)
+    if not inexact and not any(isinstance(f.dataType, nested) for f in new.schema):
+        part = F.pmod(F.hash(*new.columns), F.lit(PARTS))
+        n_new, differing_parts = _differing_parts(rows, new.columns, part)
+        rows = rows.where(part.isin(differing_parts))
     if inexact:
         exact.append("_at")
         place = Window.partitionBy("_new", *exact[:-1]).orderBy(*inexact)
@@ -83,4 +111,5 @@ def differing_rows(old: DataFrame, new: DataFrame, inexact: Sequence[str] = (),
     lost = F.abs(F.col("_n0") - F.col("_n1"))
     differing = F.when((lost == 0) & apart, F.col("_n0") + F.col("_n1")).otherwise(lost)
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return rows.groupBy(*exact).agg(*counts, *values).agg(total(F.col("_n1")).alias("row_count"), total(differing).alias("n_differing"))
+    row_count = total(F.col("_n1")) if n_new is None else F.lit(n_new).cast("bigint")
+    return rows.groupBy(*exact).agg(*counts, *values).agg(row_count.alias("row_count"), total(differing).alias("n_differing"))
