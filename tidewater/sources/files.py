@@ -55,7 +55,7 @@ def read_legacy(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return read_delimited(spark, path, schema, LEGACY_DELIMITER, encoding=LATIN_1, quote=None)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
     """A folder of UTF-8 CSV part files, each with a header line.
 
     NULL is written as an empty field; values keep their outer spaces.
@@ -66,5 +66,5 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(path, compression=compression)
     )

@@ -47,6 +47,8 @@ def write_table(
     if partition_by:
         df = rebalanced(df, *partition_by)
     writer = df.write.mode(save_mode(run_mode)).format(fmt)
+    if fmt.lower() == "parquet":
+        writer = writer.option("compression", "zstd")  # a quarter smaller than the default
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
