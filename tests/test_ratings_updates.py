@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import normalized, tables_dir
 from tidewater.plans import ratings, ratings_updates
@@ -45,5 +46,16 @@ def test_only_the_load_is_shuffled(spark, data_root):
     plan = new._jdf.queryExecution().executedPlan().toString()
     held = plan[plan.rindex("+- Sort [rating_key") :]  # the join's second side
     assert "SortMergeJoin" in plan and "Exchange" in plan and "Exchange" not in held and "Bucketed: true" in held
+    dealt = ratings_updates.unseen_ratings(ratings.add_ingest_metadata(raw), silver, "next", 4)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     with pytest.raises(ValueError, match="database of its own"):
         ratings_updates.open_silver(spark, f"{root}-other", database, 4)
+
+
+def test_ratings_that_share_a_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(ratings_updates, "rating_key", lambda: F.lit(1).cast("bigint"))
+    rows = [(1, 2, 3.0, 10), (1, None, 3.0, 10), (None, None, None, None)]
+    load = lambda part: ratings.add_ingest_metadata(spark.createDataFrame(part, ratings.RATINGS_SCHEMA))
+    silver = ratings.standardize_ratings(load(rows[1:])).selectExpr("*", "1L AS rating_key", "'first' AS load_id")
+    new = ratings_updates.unseen_ratings(load(rows + rows), silver, "second")
+    assert [(r.userId, r.movieId) for r in new.collect()] == [(1, 2)]

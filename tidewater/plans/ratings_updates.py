@@ -3,9 +3,9 @@
 ``medallion_job`` rewrites silver and gold in full. Here the cost of a load
 follows the load:
 
-* the silver table is bucketed by a digest of each rating, so a new load is
+* the silver table is bucketed by a hash of each rating, so a new load is
   compared with all earlier ones bucket by bucket, and only the load's own rows
-  are shuffled;
+  are shuffled, once;
 * counts and sums per movie and decade are kept for every load. The gold tables
   are computed from those, never from the ratings.
 
@@ -30,14 +30,14 @@ from tidewater.sources import ensure_database, read_table, register_table, repla
 RATING = ("userId", "movieId", "rating", "rating_ts")
 SILVER_DDL = (
     "userId int, movieId int, rating double, _ingest_ts timestamp, _ingest_date date, rating_ts timestamp, "
-    "rating_key string, load_id string"
+    "rating_key bigint, load_id string"
 )
 SUMS_DDL = "movieId int, decade int, n bigint, s double, c bigint, load_id string"
 
 
 def rating_key() -> Column:
-    """A digest of what makes two ratings the same one; NULLs are equal, and so are 0.0 and -0.0."""
-    return F.md5(F.to_json(F.struct("userId", "movieId", (F.col("rating") + 0.0).alias("rating"), F.unix_micros("rating_ts").alias("at"))))
+    """A hash of what makes two ratings the same one, equal for 0.0 and -0.0. Different ratings may share it."""
+    return F.xxhash64("userId", "movieId", F.col("rating") + 0.0, "rating_ts")
 
 
 def open_silver(spark: SparkSession, root: str, database: str, buckets: int) -> str:
@@ -57,11 +57,22 @@ def open_silver(spark: SparkSession, root: str, database: str, buckets: int) ->
     return name
 
 
-def unseen_ratings(load: DataFrame, silver: DataFrame, load_id: str) -> DataFrame:
-    """Standardized ratings of a load that no other load holds, each once."""
-    once = deduplicate(ratings.standardize_ratings(load), ignore=ratings.INGEST_COLUMNS, earliest_by="_ingest_ts")
-    earlier = silver.where(F.col("load_id") != load_id).select("rating_key")
-    return once.withColumn("rating_key", rating_key()).join(earlier.hint("merge"), "rating_key", "left_anti")
+def unseen_ratings(load: DataFrame, silver: DataFrame, load_id: str, buckets: int | None = None) -> DataFrame:
+    """Standardized ratings of a load that no other load holds, each once.
+
+    With the number of ``buckets`` that silver has, they are dealt like those
+    from the start, and no later step shuffles them again.
+    """
+    rows = ratings.standardize_ratings(load).withColumn("rating_key", rating_key())
+    if buckets:
+        rows = rows.repartition(buckets, "rating_key")
+    once = deduplicate(rows, ignore=ratings.INGEST_COLUMNS, earliest_by="_ingest_ts").alias("new")
+    earlier = silver.where(F.col("load_id") != load_id).select("rating_key", *RATING).hint("merge").alias("old")
+    same = F.col("new.rating_key") == F.col("old.rating_key")  # the only join key, as the buckets have no other
+    for c in RATING:
+        new, old = F.col(f"new.{c}"), F.col(f"old.{c}")
+        same = same & F.coalesce(new == old, new.isNull() & old.isNull())
+    return once.join(earlier, same, "left_anti")
 
 
 def rating_sums(rows: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def update_ratings_lake(
     register_table(spark, f"{database}.bronze_ratings", f"{root}/bronze/ratings")
 
     silver = open_silver(spark, root, database, buckets)
-    new = unseen_ratings(loaded, spark.table(silver), load_id).withColumn("load_id", F.lit(load_id))
+    new = unseen_ratings(loaded, spark.table(silver), load_id, buckets).withColumn("load_id", F.lit(load_id))
     mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")  # replace this load's partition alone
     try:
