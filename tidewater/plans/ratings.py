@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import decade, epoch_bounds, epoch_to_ts, strip_to_null, to_integer
 from tidewater.operators import deduplicate, differing_rows, top_k, top_n_per_group
-from tidewater.session import new_work_dir, use_utc
+from tidewater.session import new_work_dir, read_size, use_utc
 from tidewater.sources import (
     read_csv,
     read_delimited,
@@ -46,6 +46,8 @@ INGEST_COLUMNS = ("_ingest_ts", "_ingest_date")
 TABLES = ("ratings", "movies")
 #: Ratings that one task deduplicates.
 RATINGS_PER_TASK = 500_000
+#: Bytes of stored ratings that one task reads to deal them out. It holds them all, some ten times as large.
+RATINGS_READ_BYTES = 16 << 20
 
 GENRE_TABLE = "gold_avg_rating_per_genre"
 TOP_MOVIES_TABLE = "gold_top_movies_per_decade"
@@ -191,7 +193,8 @@ def silver_transform(
     path = f"{silver_base_path}/{table_name}"
     _check_table(table_name)
     rows = unique_ratings(bronze, ignore_ingest) if table_name == "ratings" else silver_frame(bronze, table_name, ignore_ingest)
-    write_table(rows, path, fmt=fmt)
+    with read_size(spark, RATINGS_READ_BYTES):
+        write_table(rows, path, fmt=fmt)
     register_table(spark, _in_database(f"silver_{table_name}", database), path, fmt)
     return path
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tidewater.session import list_names, partition_names, path_exists, scratch, shared_dir
 
+#: A row group is the least that a task can read of a file.
+ROW_GROUP_BYTES = 16 << 20
 RUN_MODES = {"full": "overwrite", "incremental": "append"}
 
 
@@ -49,6 +51,7 @@ def write_table(
     writer = df.write.mode(save_mode(run_mode)).format(fmt)
     if fmt.lower() == "parquet":
         writer = writer.option("compression", "zstd")  # a quarter smaller than the default
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
