@@ -45,7 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min_by("_row", F.struct("doc_id", "_row")).alias("_row")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first)
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    # the copies are far fewer than the rows kept, so texts needn't be shuffled to leave them out
+    copies = stored(rows.select("_row").join(kept, "_row", "left_anti"), "near-copies")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -239,6 +239,19 @@ def test_pipeline_keeps_every_text_once_and_takes_an_empty_table(spark, tmp_path
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_near_copies_are_left_out_without_shuffling_texts(spark):
+    texts = [prose(40) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "en", None, None) for i, t in enumerate([*texts, texts[0]])], DOCS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 3000)  # the ids of all documents are larger
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(400))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_chat_layouts_and_control_strings(spark):
     # made-up chat records, one of which tries to end its own turn
     texts = [

@@ -126,7 +126,8 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int
     side = lambda c: nodes.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     close = pairs.join(side("a"), "a").join(side("b"), "b").where(_linked(F.least("n_a", "n_b"), percent))
     close = stored(close.where(_alike(percent / 100 - SLACK)("sketch_a", "sketch_b")).select("a", "b", "n_a", "n_b"), "close-pairs")
-    needed = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # stored, as its small size is then known before the texts are read, and they needn't be shuffled
+    needed = stored(close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     sets = stored(
         docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("shingles")).dropDuplicates(["doc_id"]),
         "shingle-sets",
