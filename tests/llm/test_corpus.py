@@ -252,6 +252,16 @@ def test_near_copies_are_left_out_without_shuffling_texts(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    texts = spark.range(0, 3000, 1, 1).select(F.expr("repeat(cast(id % 10 AS string), 10000)").alias("text"))
+    sizes = corpus_pipeline.stored(texts.select(batch_bytes("text").alias("n")), "batch-bytes")
+    assert sizes.count() == 3000 and sizes.agg(F.max("n")).first()[0] <= 5 << 20
+
+
 def test_chat_layouts_and_control_strings(spark):
     # made-up chat records, one of which tries to end its own turn
     texts = [
