@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_sales_cases import _files, _lines, _path
+from tidewater.functions import folder_name
 from tidewater.operators import upsert_partitioned
 from tidewater.plans import sales
 from tidewater.sources import read_landing_files, read_landing_lines, replace_partitions
@@ -114,3 +115,15 @@ def test_failed_merge_leaves_the_day_readable(spark, tmp_path):
     new = spark.createDataFrame([(2, "new", "a"), (3, "new", "b")], "id int, value string, part string")
     assert sorted(upsert_partitioned(spark, new, path, ["id"], "part")) == ["a", "b"]
     assert rows() == [(1, "old", "a"), (2, "new", "a"), (3, "new", "b")]
+
+
+def test_folder_of_a_landed_line_is_found_without_a_pattern(spark):
+    # made-up paths; a pattern search over the path of every line took most of the time of staging
+    paths = {"a/b/2025-10-07/x.csv": "2025-10-07", "d/x.csv": "d", "/x.csv": "", "x.csv": "", "a//x.csv": "", "a/d/": "d", "": "", None: None}
+    df = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    assert {r[0]: r[1] for r in df.select("file_path", folder_name("file_path")).collect()} == paths
+    files = _files(spark, [(_path("a.csv", A), dt.datetime(2025, 10, 8, 1), 9)])
+    lines = _lines(spark, [(_path("a.csv", A), 1, "1", "7", f"{A} 10:00:00", "1", "5.00", "USD")])
+    parsed = sales.parse_lines(files, lines, [A, B])
+    assert [(r.sale_id, r.proc_date, r.reason) for r in parsed.collect()] == [(1, A, None)]
+    assert "regexp_extract" not in parsed._jdf.queryExecution().optimizedPlan().toString()

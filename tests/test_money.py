@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidewater.functions.money import divide_half_up_6_then_2, multiply_half_up_6_then_2
+from tidewater.functions.money import divide_half_up_6_then_2, multiply_half_up_6_then_2, usd_amount
 
 getcontext().prec = 80
 CENT, MICRO, E20 = Decimal("0.01"), Decimal("0.000001"), Decimal("1e-20")
@@ -39,3 +39,12 @@ def test_division_and_cross_rates_match_decimal(spark, cases):
         assert row.div == (want_div if abs(want_div) < big else None), (amount, rate)
         assert row.cross == (want_cross if abs(want_cross) < big else None), (amount, rate, other)
         assert row.mul == (want_mul if abs(want_mul) < big else None), (amount, rate)
+
+
+def test_conversion_repeats_little_work_per_sale(spark):
+    # Spark works out each mention in a branch anew, so the divisions written are the divisions done
+    df = spark.createDataFrame([(Decimal("1.00"), "GBP", Decimal("0.80000000"))], "amount decimal(18,2), currency string, rate decimal(18,8)")
+    out = df.select(usd_amount(F.col("amount"), F.col("currency"), "USD", F.col("rate")).alias("usd"))
+    assert out.first().usd == Decimal("1.25")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" / ") <= 6

@@ -26,11 +26,11 @@ SUPPORTED_BASES = ("USD", "EUR")
 def _floor_div(n: Column, d: Column) -> Column:
     """Exact floor(n / d) for non-negative integral decimals n and positive d.
 
-    The decimal quotient is rounded at 6 places, so its floor can exceed the
-    true floor by one; one multiplication corrects it.
+    Without the remainder the quotient is whole, so it needs no rounding. Calls
+    are nested, and in one branch of a condition Spark works out every mention of
+    an argument anew, so each is named as seldom as possible.
     """
-    q = F.floor(n / d).cast("decimal(38,0)")
-    return F.when(q * d > n, q - 1).otherwise(q)
+    return ((n - n % d) / d).cast("decimal(38,0)")
 
 
 def divide_half_up_6_then_2(amount: Column, rate: Column) -> Column:
@@ -40,8 +40,8 @@ def divide_half_up_6_then_2(amount: Column, rate: Column) -> Column:
     n = a * F.lit(10**12).cast("decimal(38,0)")  # quotient in 1e-6 units = n / r
     micro = _floor_div(n * 2 + r, r * 2)  # half-up at 6 places
     cents = _floor_div(micro + 5000, F.lit(10000).cast("decimal(38,0)"))
-    signed = F.when(amount < 0, -cents).otherwise(cents)
-    return (signed / 100).cast(AMOUNT_TYPE)
+    sign = F.when(amount < 0, -1).otherwise(1)
+    return (cents * sign / 100).cast(AMOUNT_TYPE)
 
 
 def multiply_half_up_6_then_2(amount: Column, factor: Column) -> Column:

@@ -60,5 +60,9 @@ def currency_code(c: Column | str) -> Column:
 
 
 def folder_name(path: Column | str) -> Column:
-    """Name of the folder that holds a file: ``a/b/2025-10-07/x.csv`` gives ``2025-10-07``."""
-    return F.regexp_extract(_col(path), r"([^/]+)/[^/]*$", 1)
+    """Name of the folder that holds a file: ``a/b/2025-10-07/x.csv`` gives ``2025-10-07``.
+
+    Empty for a bare file name. Cut at slashes, as a regular expression would
+    try every place of the path, and this runs for every landed line.
+    """
+    return F.substring_index(F.substring_index(F.concat(F.lit("/"), _col(path)), "/", -2), "/", 1)

@@ -150,13 +150,14 @@ def parse_lines(files: DataFrame, lines: DataFrame, days: Sequence[dt.date] | No
     ``reason``: 'bad_value', 'off_date' or NULL for a valid line. In a folder
     that names no day every line is off date.
     """
-    csv = _for_days(files, days).where(is_csv(F.col("file_path"))).select("file_path", "arrived_at")
+    csv = _for_days(files, days).where(is_csv(F.col("file_path")))
+    csv = csv.select("file_path", "arrived_at", folder_day(F.col("file_path")).alias("proc_date"))
     raw = _for_days(lines, days).join(csv, "file_path")
     typed = raw.select(
         "file_path",
         "line_no",
         "arrived_at",
-        folder_day(F.col("file_path")).alias("proc_date"),
+        "proc_date",
         to_integer(strip_to_null("sale_id"), "bigint").alias("sale_id"),
         to_integer(strip_to_null("product_id"), "int").alias("product_id"),
         to_iso_timestamp_ntz(strip_to_null("sale_ts")).alias("sale_ts"),
